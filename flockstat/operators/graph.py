@@ -69,7 +69,8 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
                   state_dir: str | None = None, max_rounds: int | None = None,
-                  on_round: Callable[[int, DataFrame, DataFrame], None] | None = None) -> HopRun:
+                  on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
+                  frontier: DataFrame | None = None) -> HopRun:
     """Relax distances from ``starts`` until a round changes nothing.
 
     ``starts``: ``(node_id, distance)`` start distances (several sources and
@@ -79,7 +80,10 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     that changes nothing is recorded too.  If ``state_dir`` already holds
     complete rounds the run resumes after the last one; ``max_rounds`` stops
     early (an interrupted run, for instance).  ``on_round(r, dist, changed)``
-    is called for each round computed in this call.
+    is called for each round computed in this call.  ``frontier`` restricts
+    the first round to the given ``(node_id, distance)`` rows (already part
+    of ``starts``), which is how an incremental update after new edges
+    propagates only what changed.
     """
     state_dir = state_dir or scratch_path(spark, "hops")
     edge_path = f"{state_dir}/edges"
@@ -97,7 +101,8 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     else:
         r = 0
         dist = _write(starts.select("node_id", F.col("distance").cast("bigint")), f"{state_dir}/round=0/dist")
-        frontier = dist
+        frontier = dist if frontier is None else _write(
+            frontier.select("node_id", F.col("distance").cast("bigint")), f"{state_dir}/round=0/frontier")
     while max_rounds is None or r < max_rounds:
         r += 1
         rdir = f"{state_dir}/round={r}"

@@ -215,3 +215,12 @@ ALL = {
     "graph_line_issues": GRAPH_LINE_ISSUES_SQL,
     "follower_degree_counts": FOLLOWER_DEGREE_COUNTS_SQL,
 }
+
+STREAMING_HASHTAG_TRENDS_SQL = "WITH " + POSTS_CTE + r"""
+SELECT date_trunc('hour', timezone('UTC', c.created_at)) AS window_start, u.token AS hashtag, count(*) AS n
+FROM cleaned c, unnest(regexp_extract_all(c.clean, '#[^ ]+')) AS u(token)
+WHERE c.received_at - c.created_at <= INTERVAL 6 HOUR
+GROUP BY ALL
+"""
+
+ALL["streaming_hashtag_trends"] = STREAMING_HASHTAG_TRENDS_SQL
