@@ -231,3 +231,28 @@ def top_mentioned_accounts(spark: SparkSession, tables_dir: str, k: int = 100) -
     top = top_k(per_account, k, "user_id")
     return (top.join(users.select("user_id", "screen_name", "followers"), "user_id")
             .select("rank", "user_id", "screen_name", "followers", "n"))
+
+
+# ---------------------------------------------------------------- programs
+
+def run_token_frequency_program(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """The whole token-count program: six text outputs below ``output_dir``.
+
+    ``words``, ``hashtags`` and ``mentions`` hold ``token<TAB>n`` lines;
+    ``words_sorted``, ``hashtags_sorted`` and ``mentions_sorted`` hold
+    ``n<TAB>token`` lines, n ascending then token.  Each output replaces the
+    earlier one; the counts are computed once (one scan of the feed) and
+    reused by the sorted outputs.  Any failed stage raises and fails the run.
+    """
+    from pyspark import StorageLevel
+
+    from flockstat.sources.sinks import write_counts, write_sorted_counts
+
+    counts = token_frequency_reports(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for report in ("words", "hashtags", "mentions"):
+            part = counts.where(F.col("report") == report).select("token", "n")
+            write_counts(part, f"{output_dir}/{report}")
+            write_sorted_counts(part, f"{output_dir}/{report}_sorted")
+    finally:
+        counts.unpersist()

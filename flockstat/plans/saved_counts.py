@@ -40,3 +40,43 @@ def add_counts(saved: DataFrame, new: DataFrame) -> DataFrame:
 def update_counts_with_new_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved totals plus the word counts of the current posts."""
     return add_counts(merge_saved_counts(spark, tables_dir), word_counts(spark, tables_dir))
+
+
+def write_sorted_saved_counts(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
+    """Re-run the sort stage: ``n<TAB>token`` lines, least count first."""
+    from flockstat.sources.sinks import write_key_values
+
+    write_key_values(sort_saved_counts(spark, tables_dir), ["n", "token"], output_dir)
+
+
+def upsert_totals(spark: SparkSession, totals_path: str, counts: DataFrame) -> DataFrame:
+    """Write ``counts`` as the new version of a totals table keyed by token.
+
+    The table is versioned: each call writes ``<totals_path>/v=<n+1>`` and
+    then commits it with a marker, and readers take the last committed
+    version, so an interrupted write is never seen.  Callers pass the full
+    new totals (saved totals plus what is being added), which makes a rerun
+    with the same inputs write the same table.
+    """
+    from flockstat.session import write_marker
+
+    versions = _committed_versions(spark, totals_path)
+    nxt = (versions[-1] + 1) if versions else 1
+    path = f"{totals_path}/v={nxt}"
+    counts.select("token", "n").write.mode("overwrite").parquet(path)
+    write_marker(spark, f"{path}/_COMMITTED")
+    return spark.read.parquet(path)
+
+
+def read_totals(spark: SparkSession, totals_path: str) -> DataFrame | None:
+    """The last committed version of a totals table, or None."""
+    versions = _committed_versions(spark, totals_path)
+    return spark.read.parquet(f"{totals_path}/v={versions[-1]}") if versions else None
+
+
+def _committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers ``v=<n>`` below ``path`` that carry a commit marker."""
+    from flockstat.session import list_children, path_exists
+
+    return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, path)
+                  if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_COMMITTED"))

@@ -268,3 +268,13 @@ def follower_segments_random_init(spark: SparkSession, tables_dir: str, k: int =
     rows = [(i + 1, c, stats.get(i + 1, (0, 0.0))[0], stats.get(i + 1, (0, 0.0))[1], s)
             for i, c in enumerate(centers)]
     return spark.createDataFrame(rows, "cluster_id int, centroid double, size bigint, cost double, seed int")
+
+
+def write_user_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str) -> None:
+    """Write the rejected export lines to a quarantine table (Parquet)."""
+    user_line_rejects(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+
+
+def write_kmeans_history(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write every round's centroids, partitioned by iteration."""
+    kmeans_history(spark, tables_dir).write.mode("overwrite").partitionBy("iteration").parquet(output_path)
