@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.session import list_children, path_exists, scratch_path, write_marker
@@ -67,6 +67,14 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _write_counting(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
+    """Write ``df`` and return it re-read, with aggregate metrics observed
+    during the same job (no second pass over the data)."""
+    obs = Observation()
+    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), obs.get
+
+
 def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
                   state_dir: str | None = None, max_rounds: int | None = None,
                   on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
@@ -74,16 +82,18 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     """Relax distances from ``starts`` until a round changes nothing.
 
     ``starts``: ``(node_id, distance)`` start distances (several sources and
-    non-zero starts allowed).  Each round ``r`` leaves, below
-    ``state_dir/round=r``, the tables ``dist`` (every node with a distance
-    after the round) and ``changed`` (the nodes that improved).  The round
-    that changes nothing is recorded too.  If ``state_dir`` already holds
-    complete rounds the run resumes after the last one; ``max_rounds`` stops
-    early (an interrupted run, for instance).  ``on_round(r, dist, changed)``
-    is called for each round computed in this call.  ``frontier`` restricts
-    the first round to the given ``(node_id, distance)`` rows (already part
-    of ``starts``), which is how an incremental update after new edges
-    propagates only what changed.
+    non-zero starts allowed).  Round ``r`` leaves ``state_dir/round=r/dist``:
+    every node with a distance after the round and a ``changed`` flag for the
+    nodes that improved.  A round is one job: the previous round's changed
+    nodes are joined to the edges, the offers are merged into the distances
+    with one full outer join, and the number of changes is observed while the
+    round is written.  The round that changes nothing is recorded too.  If
+    ``state_dir`` already holds complete rounds the run resumes after the
+    last one; ``max_rounds`` stops early (an interrupted run, for instance).
+    ``on_round(r, dist, changed)`` is called for each round computed in this
+    call.  ``frontier`` restricts the first round to the given
+    ``(node_id, distance)`` rows (already part of ``starts``), which is how an
+    incremental update after new edges propagates only what changed.
     """
     state_dir = state_dir or scratch_path(spark, "hops")
     edge_path = f"{state_dir}/edges"
@@ -95,43 +105,45 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     if done:
         r = done[-1]
         dist = spark.read.parquet(f"{state_dir}/round={r}/dist")
-        frontier = spark.read.parquet(f"{state_dir}/round={r}/changed")
-        if frontier.isEmpty():
+        if r > 0 and dist.where(F.col("changed")).isEmpty():
             return HopRun(state_dir, r)
     else:
         r = 0
-        dist = _write(starts.select("node_id", F.col("distance").cast("bigint")), f"{state_dir}/round=0/dist")
-        frontier = dist if frontier is None else _write(
-            frontier.select("node_id", F.col("distance").cast("bigint")), f"{state_dir}/round=0/frontier")
+        base = starts.select("node_id", F.col("distance").cast("bigint"))
+        if frontier is None:
+            init = base.withColumn("changed", F.lit(True))
+        else:
+            flags = frontier.select("node_id", F.lit(True).alias("changed"))
+            init = base.join(flags, "node_id", "left").select(
+                "node_id", "distance", F.coalesce("changed", F.lit(False)).alias("changed"))
+        dist = _write(init, f"{state_dir}/round=0/dist")
+        write_marker(spark, f"{state_dir}/round=0/{_DONE}")
     while max_rounds is None or r < max_rounds:
         r += 1
         rdir = f"{state_dir}/round={r}"
-        offers = (frontier.join(e, frontier.node_id == e.src)
+        moved = dist.where(F.col("changed")).select("node_id", "distance")
+        offers = (moved.join(e, moved.node_id == e.src)
                   .groupBy(F.col("dst").alias("node_id"))
                   .agg(F.min(F.col("distance") + 1).alias("offer")))
-        improved = (offers.join(dist.withColumnRenamed("distance", "old"), "node_id", "left")
-                    .where(F.col("old").isNull() | (F.col("offer") < F.col("old")))
-                    .select("node_id", F.col("offer").alias("distance")))
-        changed = _write(improved, f"{rdir}/changed")
-        if changed.isEmpty():
-            new_dist = _write(dist, f"{rdir}/dist")
-        else:
-            merged = (dist.withColumnRenamed("distance", "old")
-                      .join(changed, "node_id", "full_outer")
-                      .select("node_id", F.coalesce("distance", "old").alias("distance")))
-            new_dist = _write(merged, f"{rdir}/dist")
+        merged = (dist.select("node_id", F.col("distance").alias("old"))
+                  .join(offers, "node_id", "full_outer")
+                  .select("node_id", F.least("old", "offer").alias("distance"),
+                          (F.col("offer").isNotNull() & (F.col("old").isNull() | (F.col("offer") < F.col("old"))))
+                          .alias("changed")))
+        dist, stats = _write_counting(merged, f"{rdir}/dist",
+                                      changes=F.sum(F.col("changed").cast("long")))
         write_marker(spark, f"{rdir}/{_DONE}")
         if on_round is not None:
-            on_round(r, new_dist, changed)
-        dist, frontier = new_dist, changed
-        if changed.isEmpty():
+            on_round(r, dist.select("node_id", "distance"),
+                     dist.where(F.col("changed")).select("node_id", "distance"))
+        if not stats.get("changes"):
             break
     return HopRun(state_dir, r)
 
 
 def final_distances(spark: SparkSession, run: HopRun) -> DataFrame:
     """``(node_id, distance)`` after the last round of a run."""
-    return spark.read.parquet(f"{run.round_dir(run.rounds)}/dist")
+    return spark.read.parquet(f"{run.round_dir(run.rounds)}/dist").select("node_id", "distance")
 
 
 def distance_rounds(spark: SparkSession, run: HopRun, nodes: DataFrame) -> DataFrame:
@@ -139,11 +151,9 @@ def distance_rounds(spark: SparkSession, run: HopRun, nodes: DataFrame) -> DataF
     per_round = []
     for r in range(1, run.rounds + 1):
         d = spark.read.parquet(f"{run.round_dir(r)}/dist")
-        c = spark.read.parquet(f"{run.round_dir(r)}/changed").select("node_id", F.lit(True).alias("_c"))
-        snap = (nodes.join(d, "node_id", "left").join(c, "node_id", "left")
-                .select(F.lit(r).alias("iteration"), "node_id", "distance",
-                        F.coalesce("_c", F.lit(False)).alias("changed")))
-        per_round.append(snap)
+        per_round.append(nodes.join(d, "node_id", "left").select(
+            F.lit(r).alias("iteration"), "node_id", "distance",
+            F.coalesce("changed", F.lit(False)).alias("changed")))
     if not per_round:
         return nodes.select(F.lit(0).alias("iteration"), "node_id",
                             F.lit(None).cast("bigint").alias("distance"),
@@ -177,18 +187,22 @@ def lexmin_path_search(spark: SparkSession, edges: DataFrame, source: int, targe
     levels = [level]
     seen = level.select("node_id")
     hops = 0
+    reached = target is not None and target == source
     while max_hops is None or hops < max_hops:
-        if target is not None and _has(levels[-1], target):
+        if reached:
             break
         nxt = (levels[-1].join(e, levels[-1].node_id == e.src)
                .select(F.col("dst").alias("node_id"), F.concat("path", F.array("dst")).alias("path"))
                .join(seen, "node_id", "left_anti")
                .groupBy("node_id").agg(F.min("path").alias("path"))
                .select("node_id", F.lit(hops + 1).alias("hops"), "path"))
-        nxt = _write(nxt, f"{state_dir}/level={hops + 1}")
-        if nxt.isEmpty():
+        hit = F.lit(False) if target is None else F.col("node_id") == F.lit(target)
+        nxt, stats = _write_counting(nxt, f"{state_dir}/level={hops + 1}",
+                                     nodes=F.count(F.lit(1)), hits=F.sum(hit.cast("long")))
+        if not stats.get("nodes"):
             break
         hops += 1
+        reached = bool(stats.get("hits"))
         levels.append(nxt)
         seen = seen.unionByName(nxt.select("node_id"))
     out = levels[0]
@@ -197,10 +211,6 @@ def lexmin_path_search(spark: SparkSession, edges: DataFrame, source: int, targe
     return out, hops
 
 
-def _has(level: DataFrame, node: int) -> bool:
-    return not level.where(F.col("node_id") == F.lit(node)).isEmpty()
-
-
 def path_rows(found: DataFrame, target: int, node_col: str = "node_id") -> DataFrame:
     """``(hop, node)`` rows of the stored path to ``target`` (none if unreached)."""
     return (found.where(F.col("node_id") == F.lit(target))
