@@ -82,3 +82,18 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def materialize(df, label: str):
+    """Write ``df`` once below the checkpoint root and return it read back.
+
+    Used where one intermediate feeds several branches of a plan: Spark does
+    not share work between branches unless their exchanges are identical, so
+    an expensive shared input is computed once and re-read instead.  The
+    written table also cuts the lineage, so losing an executor later does
+    not recompute it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
