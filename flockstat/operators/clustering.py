@@ -85,6 +85,8 @@ class KMeansResult:
     centroids: list[float]
     sizes: list[int]
     rounds: list[KMeansRound] = field(default_factory=list)
+    # Centroids the last round assigned values with (its sizes count those).
+    assigned_with: list[float] = field(default_factory=list)
 
     @property
     def converged(self) -> bool:
@@ -151,7 +153,7 @@ def kmeans_runs(vw: DataFrame, starts: dict, max_iter: int = 50, tol: float = 0.
             conv = _converged(old, new, sizes, tol)
             rnd = KMeansRound(it, new, sizes, conv)
             res = results[key]
-            res.centroids, res.sizes = new, sizes
+            res.centroids, res.sizes, res.assigned_with = new, sizes, list(old)
             res.rounds.append(rnd)
             if on_round is not None:
                 on_round(key, rnd)
@@ -193,14 +195,16 @@ def history_rows(spark: SparkSession, rounds: Sequence[KMeansRound]) -> DataFram
     return spark.createDataFrame(rows, schema)
 
 
-def cluster_costs(vw: DataFrame, runs: dict) -> dict:
-    """Sum of squared distances to the assigned centroid, per (run, cluster)."""
-    keys = list(runs)
-    choices = F.array(*[
-        F.struct(F.lit(i).alias("run"), nearest_cluster("v", runs[k]).alias("cid"),
-                 centroid_of(nearest_cluster("v", runs[k]), runs[k]).alias("c"))
-        for i, k in enumerate(keys)])
-    rows = (vw.select(F.explode(choices).alias("x"), "v", "w")
+def cluster_costs(vw: DataFrame, assigned_with: dict, finals: dict) -> dict:
+    """Per (run, cluster): sum of squared distances from the values the last
+    round assigned to the cluster (using ``assigned_with``) to its final
+    centroid (``finals``), so cost and size describe the same values."""
+    keys = list(assigned_with)
+    choices = []
+    for i, k in enumerate(keys):
+        cid = nearest_cluster("v", assigned_with[k])
+        choices.append(F.struct(F.lit(i).alias("run"), cid.alias("cid"), centroid_of(cid, finals[k]).alias("c")))
+    rows = (vw.select(F.explode(F.array(*choices)).alias("x"), "v", "w")
             .groupBy("x.run", "x.cid")
             .agg(F.sum(F.col("w") * F.pow(F.col("v").cast("double") - F.col("x.c"), 2)).alias("cost"))
             .collect())

@@ -121,11 +121,17 @@ def kmeans_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11)) -> DataFrame:
-    """Follower k-means for every k in ``ks``, all runs sharing each round's scan."""
+    """Follower k-means for every k in ``ks``, all runs sharing each round's scan.
+
+    ``cost`` is the sum of squared distances from the values counted in
+    ``size`` (those the last round assigned to the cluster) to the cluster's
+    final centroid.
+    """
     vw = _values(spark, tables_dir)
     try:
         results = km.kmeans_runs(vw, {k: km.seed_centroids(10)[:k] for k in ks})
-        costs = km.cluster_costs(vw, {k: r.centroids for k, r in results.items()})
+        costs = km.cluster_costs(vw, {k: r.assigned_with for k, r in results.items()},
+                                 {k: r.centroids for k, r in results.items()})
     finally:
         vw.unpersist()
     rows = [(k, i + 1, float(c), int(n), costs.get((k, i + 1), 0.0))

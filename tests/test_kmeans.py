@@ -38,10 +38,12 @@ def test_empty_clusters_reset_to_zero(spark):
     assert res.centroids == [900.0, 15.0, 0.0] and len(res.rounds) == 50 and not res.converged
 
 
-def brute_force_kmeans(values, seeds, max_iter=50, tol=0.005):
+def brute_force_kmeans(values, seeds, max_iter=50, tol=0.005, with_assignment=False):
     cents = list(seeds)
     sizes = [0] * len(cents)
+    used = list(cents)
     for _ in range(max_iter):
+        used = list(cents)
         groups = [[] for _ in cents]
         for v in values:
             best = min(range(len(cents)), key=lambda i: (abs(v - cents[i]), i))
@@ -59,7 +61,7 @@ def brute_force_kmeans(values, seeds, max_iter=50, tol=0.005):
         cents = new
         if done:
             break
-    return cents, sizes
+    return (cents, sizes, used) if with_assignment else (cents, sizes)
 
 
 def test_follower_kmeans_matches_brute_force(spark, data_root):
@@ -85,6 +87,12 @@ def test_k_sweep_runs_share_rounds(spark, data_root):
     sweep = users.kmeans_k_sweep(spark, tables, ks=range(2, 5))
     values = [r.followers for r in users.load_users(spark, tables).collect()]
     for k in (2, 3, 4):
-        cents, sizes = brute_force_kmeans(values, km.seed_centroids(10)[:k])
+        cents, sizes, used = brute_force_kmeans(values, km.seed_centroids(10)[:k], with_assignment=True)
         got = sweep.where(f"k = {k}").orderBy("cluster_id").collect()
         assert [r.centroid for r in got] == cents and [r.size for r in got] == sizes
+        costs = [0.0] * k
+        for v in values:
+            best = min(range(k), key=lambda i: (abs(v - used[i]), i))
+            costs[best] += (v - cents[best]) ** 2
+        for r, c in zip(got, costs):
+            assert abs(r.cost - c) <= 1e-6 * max(1.0, c)
