@@ -7,7 +7,9 @@ improved in the previous round can improve their neighbours, so each round
 joins just that *frontier* to the edges instead of shuffling the whole graph.
 
 Every round is written as a table below a state folder (on the shared
-checkpoint storage by default).  That cuts the lineage, survives the loss of
+checkpoint storage by default), bucketed on the node id, and the edges are
+written once bucketed on the source node; each round therefore shuffles only
+the frontier and the new offers, never the edge list or the distance table.  That cuts the lineage, survives the loss of
 executors, and lets an interrupted run resume from its last complete round:
 a round counts as complete only once its ``_COMPLETE`` marker exists, so a
 partly written round is ignored and redone.
@@ -15,6 +17,7 @@ partly written round is ignored and redone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -75,6 +78,40 @@ def _write_counting(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dic
     return df.sparkSession.read.parquet(path), obs.get
 
 
+def _bucketed(df: DataFrame, path: str, key: str, buckets: int, observe: dict | None = None,
+              aligned: bool = False):
+    """Write ``df`` as ``buckets`` hash buckets on ``key`` and return it as a
+    bucketed table, plus any observed metrics.
+
+    Rows are first hash-partitioned on ``key`` so that each task writes one
+    file per bucket.  ``aligned=True`` skips that shuffle for rows that
+    already are: a full outer join of a bucketed table with a side shuffled
+    into the same number of parts keeps every key in its bucket's task, even
+    though the planner cannot tell for the coalesced join key.
+
+    Reading a bucketed table tells the planner that the rows are already
+    hash-partitioned on ``key``, so a join or aggregation on ``key`` shuffles
+    only its other side.  The catalog entry is external (data stays at
+    ``path``) and is dropped by ``_release`` once the round is over.
+    """
+    spark = df.sparkSession
+    name = f"flockstat_{key}_{uuid.uuid4().hex}"
+    obs = None
+    if observe:
+        obs = Observation()
+        df = df.observe(obs, *[m.alias(k) for k, m in observe.items()])
+    if not aligned:
+        df = df.repartition(buckets, key)
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name), name, (obs.get if obs is not None else {})
+
+
+def _release(spark: SparkSession, name: str | None) -> None:
+    if name:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
                   state_dir: str | None = None, max_rounds: int | None = None,
                   on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
@@ -96,48 +133,54 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     incremental update after new edges propagates only what changed.
     """
     state_dir = state_dir or scratch_path(spark, "hops")
-    edge_path = f"{state_dir}/edges"
-    if not path_exists(spark, f"{edge_path}/_SUCCESS"):
-        edges.select("src", "dst").repartition("src").write.mode("overwrite").parquet(edge_path)
-    e = spark.read.parquet(edge_path)
-
-    done = _complete_rounds(spark, state_dir)
-    if done:
-        r = done[-1]
-        dist = spark.read.parquet(f"{state_dir}/round={r}/dist")
-        if r > 0 and dist.where(F.col("changed")).isEmpty():
-            return HopRun(state_dir, r)
-    else:
-        r = 0
-        base = starts.select("node_id", F.col("distance").cast("bigint"))
-        if frontier is None:
-            init = base.withColumn("changed", F.lit(True))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edge_path = f"{state_dir}/edges-{buckets}"
+    e, edge_table, _ = _bucketed(edges.select("src", "dst"), edge_path, "src", buckets)
+    tables = [edge_table]
+    try:
+        done = _complete_rounds(spark, state_dir)
+        if done:
+            r = done[-1]
+            dist = spark.read.parquet(f"{state_dir}/round={r}/dist")
+            if r > 0 and dist.where(F.col("changed")).isEmpty():
+                return HopRun(state_dir, r)
         else:
-            flags = frontier.select("node_id", F.lit(True).alias("changed"))
-            init = base.join(flags, "node_id", "left").select(
-                "node_id", "distance", F.coalesce("changed", F.lit(False)).alias("changed"))
-        dist = _write(init, f"{state_dir}/round=0/dist")
-        write_marker(spark, f"{state_dir}/round=0/{_DONE}")
-    while max_rounds is None or r < max_rounds:
-        r += 1
-        rdir = f"{state_dir}/round={r}"
-        moved = dist.where(F.col("changed")).select("node_id", "distance")
-        offers = (moved.join(e, moved.node_id == e.src)
-                  .groupBy(F.col("dst").alias("node_id"))
-                  .agg(F.min(F.col("distance") + 1).alias("offer")))
-        merged = (dist.select("node_id", F.col("distance").alias("old"))
-                  .join(offers, "node_id", "full_outer")
-                  .select("node_id", F.least("old", "offer").alias("distance"),
-                          (F.col("offer").isNotNull() & (F.col("old").isNull() | (F.col("offer") < F.col("old"))))
-                          .alias("changed")))
-        dist, stats = _write_counting(merged, f"{rdir}/dist",
-                                      changes=F.sum(F.col("changed").cast("long")))
-        write_marker(spark, f"{rdir}/{_DONE}")
-        if on_round is not None:
-            on_round(r, dist.select("node_id", "distance"),
-                     dist.where(F.col("changed")).select("node_id", "distance"))
-        if not stats.get("changes"):
-            break
+            r = 0
+            base = starts.select("node_id", F.col("distance").cast("bigint"))
+            if frontier is None:
+                init = base.withColumn("changed", F.lit(True))
+            else:
+                flags = frontier.select("node_id", F.lit(True).alias("changed"))
+                init = base.join(flags, "node_id", "left").select(
+                    "node_id", "distance", F.coalesce("changed", F.lit(False)).alias("changed"))
+            dist, name, _ = _bucketed(init, f"{state_dir}/round=0/dist", "node_id", buckets)
+            tables.append(name)
+            write_marker(spark, f"{state_dir}/round=0/{_DONE}")
+        while max_rounds is None or r < max_rounds:
+            r += 1
+            rdir = f"{state_dir}/round={r}"
+            moved = dist.where(F.col("changed")).select("node_id", "distance")
+            offers = (moved.join(e, moved.node_id == e.src)
+                      .groupBy(F.col("dst").alias("node_id"))
+                      .agg(F.min(F.col("distance") + 1).alias("offer")))
+            merged = (dist.select("node_id", F.col("distance").alias("old"))
+                      .join(offers, "node_id", "full_outer")
+                      .select("node_id", F.least("old", "offer").alias("distance"),
+                              (F.col("offer").isNotNull() & (F.col("old").isNull() | (F.col("offer") < F.col("old"))))
+                              .alias("changed")))
+            dist, name, stats = _bucketed(merged, f"{rdir}/dist", "node_id", buckets, aligned=True,
+                                          observe={"changes": F.sum(F.col("changed").cast("long"))})
+            _release(spark, tables.pop())
+            tables.append(name)
+            write_marker(spark, f"{rdir}/{_DONE}")
+            if on_round is not None:
+                on_round(r, dist.select("node_id", "distance"),
+                         dist.where(F.col("changed")).select("node_id", "distance"))
+            if not stats.get("changes"):
+                break
+    finally:
+        for name in tables:
+            _release(spark, name)
     return HopRun(state_dir, r)
 
 
