@@ -222,7 +222,15 @@ def lexmin_path_search(spark: SparkSession, edges: DataFrame, source: int, targe
     and the number of the last non-empty level.
     """
     state_dir = state_dir or scratch_path(spark, "paths")
-    e = _write(edges.select("src", "dst").repartition("src"), f"{state_dir}/edges")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e, edge_table, _ = _bucketed(edges.select("src", "dst"), f"{state_dir}/edges", "src", buckets)
+    try:
+        return _lexmin_levels(spark, e, source, target, state_dir, max_hops)
+    finally:
+        _release(spark, edge_table)
+
+
+def _lexmin_levels(spark, e, source, target, state_dir, max_hops):
     level = _write(spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"),
                                          F.lit(0).alias("hops"),
                                          F.array(F.lit(source).cast("bigint")).alias("path")),
