@@ -81,3 +81,10 @@ SELECT word, CAST(row_number() OVER (PARTITION BY word ORDER BY n DESC, neighbor
 FROM freqs
 QUALIFY rank <= 10
 """
+
+HASHTAG_PAIR_REPORT_SQL = _H + r"""
+SELECT word, neighbor, value FROM (
+  SELECT word, '*' AS neighbor, CAST(total AS DOUBLE) AS value FROM marginals
+  UNION ALL SELECT word, neighbor, rel_freq FROM freqs)
+ORDER BY word, neighbor <> '*', neighbor
+"""

@@ -121,3 +121,17 @@ def test_follow_paths_match_brute_force(spark, data_root):
     assert path == _lexmin_path(edges, source, target)
     audience = {r.user_id: r.hops for r in follows.audience_within_two_hops(spark, tables).collect()}
     assert audience == {u: h for u, h in hops.items() if 1 <= h <= 2}
+
+
+def test_mention_distances_match_brute_force(spark, data_root):
+    from flockstat.plans import posts
+
+    tables = f"{data_root}/sf0.01"
+    edges = [(r.author_id, r.mentioned_id) for r in posts.mention_graph_edges(spark, tables).collect()
+             if r.author_id != r.mentioned_id]
+    indeg = {}
+    for _, d in edges:
+        indeg[d] = indeg.get(d, 0) + 1
+    source = min(indeg, key=lambda u: (-indeg[u], u))
+    got = {r.user_id: r.hops for r in follows.mention_hop_distances(spark, tables).collect()}
+    assert got == _bfs(edges, {source: 0})
