@@ -59,3 +59,13 @@ def test_invariants_on_feed(spark, data_root):
     exploded = co.stripes(sums, "n").select("word", F.explode("stripe").alias("neighbor", "n"))
     assert exploded.exceptAll(co.pair_counts(sums)).count() == 0
     assert co.pair_counts(sums).exceptAll(exploded).count() == 0
+
+
+def test_salted_long_posts_give_the_same_sums(spark):
+    texts = ["cat cat dog fox owl emu yak", "cat fox", "owl", "dog cat dog fox fox emu emu emu", ""]
+    lists = _lists(spark, texts, 2)
+    plain = sorted(co.pair_sums(lists).collect())
+    # Two pairs per group splits every post with more than one distinct word.
+    salted = sorted(co.pair_sums(lists, pairs_per_group=2, partitions=5).collect())
+    assert salted == plain
+    assert len(plain) == len({(r.word, r.neighbor) for r in plain})
