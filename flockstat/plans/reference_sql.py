@@ -186,8 +186,110 @@ FROM glines l, unnest(l.nb) AS u(n)
 WHERE u.n NOT IN (SELECT node_id FROM glines)
 """
 
+# Hop distances from the start distances: a node's distance is the least
+# start distance of some node plus the fewest edges from it.  Each recursive
+# step offers the nodes improved in the previous step to their out-neighbours
+# and keeps only strict improvements, so it stops once nothing changes.
+HOP_DIST_CTE = r"""
+hop_dist(node_id, d) USING KEY (node_id) AS (
+  SELECT node_id, d FROM gstarts
+  UNION
+  (SELECT o.node_id, o.d
+   FROM (SELECT e.dst AS node_id, min(w.d + 1) AS d
+         FROM hop_dist w JOIN gedges e ON e.src = w.node_id GROUP BY e.dst) o
+   LEFT JOIN recurring.hop_dist r ON r.node_id = o.node_id
+   WHERE r.d IS NULL OR o.d < r.d)
+)
+"""
+
+GRAPH_HOP_DISTANCES_SQL = "WITH RECURSIVE " + GRAPH_CTE + "," + HOP_DIST_CTE + r"""
+SELECT i.node_id, h.d AS distance FROM gids i LEFT JOIN hop_dist h USING (node_id)
+"""
+
+HOP_DISTANCE_HISTOGRAM_SQL = "WITH RECURSIVE " + GRAPH_CTE + "," + HOP_DIST_CTE + r"""
+SELECT h.d AS distance, count(*) AS nodes FROM gids i LEFT JOIN hop_dist h USING (node_id) GROUP BY 1
+"""
+
+# Round r relaxes every node once from the state after round r - 1; a round is
+# computed only while the previous one changed something (round 0, the start
+# distances, counts as a change), so the last round is the first unchanged one.
+DISTANCE_HISTORY_SQL = "WITH RECURSIVE " + GRAPH_CTE + r""",
+rounds(iteration, node_id, distance, changed, any_changed) AS (
+  SELECT 0, i.node_id, s.d, false, true FROM gids i LEFT JOIN gstarts s USING (node_id)
+  UNION ALL
+  SELECT iteration, node_id, distance, changed, bool_or(changed) OVER () FROM (
+    SELECT p.iteration + 1 AS iteration, p.node_id,
+           CASE WHEN o.o IS NULL THEN p.distance WHEN p.distance IS NULL THEN o.o
+                ELSE least(p.distance, o.o) END AS distance,
+           (o.o IS NOT NULL AND (p.distance IS NULL OR o.o < p.distance)) AS changed
+    FROM rounds p
+    LEFT JOIN (SELECT e.dst, min(q.distance + 1) AS o
+               FROM rounds q JOIN gedges e ON e.src = q.node_id GROUP BY e.dst) o ON o.dst = p.node_id
+    WHERE p.any_changed)
+)
+SELECT CAST(iteration AS INTEGER) AS iteration, node_id, distance, changed FROM rounds WHERE iteration > 0
+"""
+
+# Breadth-first levels from one source, each node carrying its least path:
+# all candidate paths of a level have the same length, so the least path of a
+# node is the least of its in-neighbours' least paths extended by the node.
+LEAST_PATHS_CTE = r"""
+least_paths(node_id, hops, path) USING KEY (node_id) AS (
+  SELECT node_id, 0, [node_id] FROM path_source
+  UNION
+  (SELECT e.dst, any_value(w.hops) + 1, min(list_append(w.path, e.dst))
+   FROM least_paths w JOIN path_edges e ON e.src = w.node_id
+   WHERE e.dst NOT IN (SELECT node_id FROM recurring.least_paths)
+   GROUP BY e.dst)
+),
+path_target AS (SELECT node_id FROM least_paths ORDER BY hops DESC, node_id LIMIT 1)
+"""
+
+LEAST_PATH_ROWS = r"""
+SELECT CAST(unnest(range(0, len(p.path))) AS INTEGER) AS hop, unnest(p.path) AS {node}
+FROM least_paths p JOIN path_target t USING (node_id)
+"""
+
+SHORTEST_PATH_SQL = ("WITH RECURSIVE " + GRAPH_CTE + r""",
+path_edges AS (SELECT src, dst FROM gedges),
+path_source AS (SELECT min(node_id) AS node_id FROM gstarts WHERE d = 0 HAVING min(node_id) IS NOT NULL),
+""" + LEAST_PATHS_CTE + LEAST_PATH_ROWS.format(node="node_id"))
+
 # ---------------------------------------------------------------- follow graph
 
+# Follow edges run from followee to follower; the default source is the
+# followee with most distinct followers, ties least id.
+FOLLOW_EDGES_CTE = r"""
+fedges AS (SELECT DISTINCT followee_id AS src, follower_id AS dst FROM follows WHERE followee_id <> follower_id),
+fsource AS (SELECT src AS node_id FROM fedges GROUP BY src ORDER BY count(*) DESC, src LIMIT 1)
+"""
+
+FOLLOWS_HOP_DISTANCES_SQL = "WITH RECURSIVE " + FOLLOW_EDGES_CTE + r""",
+fhops(node_id, d) USING KEY (node_id) AS (
+  SELECT node_id, CAST(0 AS BIGINT) FROM fsource
+  UNION
+  (SELECT o.node_id, o.d
+   FROM (SELECT e.dst AS node_id, min(w.d + 1) AS d
+         FROM fhops w JOIN fedges e ON e.src = w.node_id GROUP BY e.dst) o
+   LEFT JOIN recurring.fhops r ON r.node_id = o.node_id
+   WHERE r.d IS NULL OR o.d < r.d)
+)
+SELECT node_id AS user_id, d AS hops FROM fhops
+"""
+
+AUDIENCE_WITHIN_TWO_HOPS_SQL = "WITH " + FOLLOW_EDGES_CTE + r""",
+one AS (SELECT DISTINCT e.dst AS user_id FROM fedges e JOIN fsource s ON e.src = s.node_id),
+two AS (SELECT DISTINCT e.dst AS user_id FROM fedges e JOIN one o ON e.src = o.user_id
+        WHERE e.dst NOT IN (SELECT user_id FROM one) AND e.dst NOT IN (SELECT node_id FROM fsource))
+SELECT user_id, 1 AS hops FROM one UNION ALL SELECT user_id, 2 FROM two
+"""
+
+FOLLOWS_SHORTEST_PATH_SQL = ("WITH RECURSIVE " + FOLLOW_EDGES_CTE + r""",
+path_edges AS (SELECT src, dst FROM fedges),
+path_source AS (SELECT node_id FROM fsource),
+""" + LEAST_PATHS_CTE + LEAST_PATH_ROWS.format(node="user_id"))
+
+
 FOLLOWER_DEGREE_COUNTS_SQL = r"""
 WITH e AS (SELECT DISTINCT followee_id AS src, follower_id AS dst FROM follows WHERE followee_id <> follower_id),
 credits AS (SELECT src AS user_id, 1 AS fr, 0 AS fg FROM e UNION ALL SELECT dst, 0, 1 FROM e)
@@ -214,6 +316,14 @@ ALL = {
     "relax_distances": RELAX_DISTANCES_SQL,
     "graph_line_issues": GRAPH_LINE_ISSUES_SQL,
     "follower_degree_counts": FOLLOWER_DEGREE_COUNTS_SQL,
+    "graph_hop_distances": GRAPH_HOP_DISTANCES_SQL,
+    "graph_hop_distances_resume": GRAPH_HOP_DISTANCES_SQL,
+    "hop_distance_histogram": HOP_DISTANCE_HISTOGRAM_SQL,
+    "distance_history": DISTANCE_HISTORY_SQL,
+    "shortest_path": SHORTEST_PATH_SQL,
+    "follows_hop_distances": FOLLOWS_HOP_DISTANCES_SQL,
+    "audience_within_two_hops": AUDIENCE_WITHIN_TWO_HOPS_SQL,
+    "follows_shortest_path": FOLLOWS_SHORTEST_PATH_SQL,
 }
 
 STREAMING_HASHTAG_TRENDS_SQL = "WITH " + POSTS_CTE + r"""
