@@ -57,6 +57,101 @@ SELECT cluster_id, old_centroid, new_centroid, new_centroid - old_centroid AS sh
 FROM stepped
 """
 
+# Lloyd rounds over ``kvals(v, w)`` (distinct values and their counts) from
+# the seeds 500 (i-1) (i+2).  A round runs while the previous one has not
+# converged (every cluster non-empty and no centroid moving over 0.005) and
+# fewer than 50 rounds are done.  ``exact`` switches from means truncated
+# toward zero to exact means; ``keep_empty`` keeps an empty cluster's
+# centroid instead of setting it to 0.
+def kmeans_rounds_cte(exact: bool = False, keep_empty: bool = False) -> str:
+    if exact:
+        dist = "abs(CAST(kv.v AS DOUBLE) - kc.centroid)"
+        mean = "CAST(a.total AS DOUBLE) / a.n"
+    else:
+        dist = "abs(CAST(kv.v AS HUGEINT) - CAST(kc.centroid AS HUGEINT))"
+        mean = "CAST(CASE WHEN a.total >= 0 THEN a.total // a.n ELSE -((-a.total) // a.n) END AS DOUBLE)"
+    empty = "c.centroid" if keep_empty else "CAST(0 AS DOUBLE)"
+    return r"""
+km(iteration, cluster_id, centroid, size, go) AS (
+  SELECT 0, CAST(i AS INTEGER), CAST(500 * (i - 1) * (i + 2) AS DOUBLE), CAST(0 AS BIGINT), true
+  FROM range(1, 11) AS r(i)
+  UNION ALL
+  SELECT iteration, cluster_id, centroid, size,
+         iteration < 50 AND NOT bool_and(size > 0 AND abs(centroid - old) <= 0.005) OVER () AS go
+  FROM (
+    SELECT c.iteration + 1 AS iteration, c.cluster_id, c.centroid AS old,
+           CASE WHEN a.n IS NULL THEN {empty} ELSE {mean} END AS centroid,
+           CAST(coalesce(a.n, 0) AS BIGINT) AS size
+    FROM km c
+    LEFT JOIN (
+      SELECT cluster_id, sum(w) AS n, sum(CAST(v AS HUGEINT) * w) AS total
+      FROM (SELECT kv.v, kv.w, kc.cluster_id FROM kvals kv, km kc WHERE kc.go
+            QUALIFY row_number() OVER (PARTITION BY kv.v ORDER BY {dist}, kc.cluster_id) = 1)
+      GROUP BY cluster_id
+    ) a USING (cluster_id)
+    WHERE c.go)
+),
+km_final AS (SELECT cluster_id, centroid, size FROM km WHERE iteration = (SELECT max(iteration) FROM km))
+""".format(dist=dist, mean=mean, empty=empty)
+
+
+# The nearest final centroid of a value, ties to the lowest id.
+NEAREST_FINAL = r"""
+(SELECT f.cluster_id FROM km_final f
+ ORDER BY abs(CAST({v} AS HUGEINT) - CAST(f.centroid AS HUGEINT)), f.cluster_id LIMIT 1)
+"""
+
+USER_KVALS = r"""
+kvals AS (SELECT followers AS v, count(*) AS w FROM kept_users GROUP BY followers),
+"""
+
+FOLLOWER_KMEANS_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS + kmeans_rounds_cte() +
+                       "SELECT cluster_id, centroid, size FROM km_final")
+
+KMEANS_HISTORY_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS + kmeans_rounds_cte() +
+                      "SELECT CAST(iteration AS INTEGER) AS iteration, cluster_id, centroid, size "
+                      "FROM km WHERE iteration > 0")
+
+KMEANS_EXACT_MEAN_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS +
+                         kmeans_rounds_cte(exact=True) + "SELECT cluster_id, centroid, size FROM km_final")
+
+KMEANS_KEEP_EMPTY_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS +
+                         kmeans_rounds_cte(keep_empty=True) + "SELECT cluster_id, centroid, size FROM km_final")
+
+USER_SEGMENTS_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS + kmeans_rounds_cte() + r"""
+SELECT u.file_name, u.line_no, u.user_name, u.followers, s.cluster_id, f.centroid
+FROM kept_users u,
+     LATERAL (SELECT """ + NEAREST_FINAL.format(v="u.followers") + r""" AS cluster_id) s
+JOIN km_final f ON f.cluster_id = s.cluster_id
+""")
+
+# Latest follower count per account from the change feed: the greatest
+# (changed_at, update_id) among its non-delete events with a count; accounts
+# whose greatest event overall is a delete are left out.
+SEGMENT_NEW_ACCOUNTS_SQL = ("WITH RECURSIVE " + USER_FIELDS_CTE + "," + USER_KVALS + kmeans_rounds_cte() + r""",
+last_any AS (SELECT user_id, arg_max(op, (changed_at, update_id)) AS last_op FROM user_updates GROUP BY user_id),
+latest AS (
+  SELECT user_id, arg_max(followers, (changed_at, update_id)) AS followers FROM user_updates
+  WHERE op <> 'delete' AND followers IS NOT NULL GROUP BY user_id
+),
+scored AS (
+  SELECT l.user_id, l.followers, """ + NEAREST_FINAL.format(v="l.followers") + r""" AS cluster_id
+  FROM latest l JOIN last_any a USING (user_id) WHERE a.last_op <> 'delete'
+)
+SELECT s.user_id, s.followers, s.cluster_id, f.centroid FROM scored s JOIN km_final f USING (cluster_id)
+""")
+
+
+SEGMENT_HASHTAGS_SQL = ("WITH RECURSIVE " + POSTS_CTE + r""",
+kvals AS (SELECT followers AS v, count(*) AS w FROM users WHERE followers IS NOT NULL GROUP BY followers),
+""" + kmeans_rounds_cte() + r""",
+segments AS (
+  SELECT u.user_id, """ + NEAREST_FINAL.format(v="u.followers") + r""" AS cluster_id
+  FROM users u WHERE u.followers IS NOT NULL
+)
+SELECT s.cluster_id, h.token AS hashtag, count(*) AS n FROM hashtags h JOIN segments s USING (user_id) GROUP BY ALL
+""")
+
 # ---------------------------------------------------------------- saved counts
 
 SAVED_COUNTS_CTE = r"""
@@ -316,6 +411,14 @@ ALL = {
     "relax_distances": RELAX_DISTANCES_SQL,
     "graph_line_issues": GRAPH_LINE_ISSUES_SQL,
     "follower_degree_counts": FOLLOWER_DEGREE_COUNTS_SQL,
+    "follower_kmeans": FOLLOWER_KMEANS_SQL,
+    "kmeans_resume": FOLLOWER_KMEANS_SQL,
+    "kmeans_history": KMEANS_HISTORY_SQL,
+    "kmeans_exact_mean": KMEANS_EXACT_MEAN_SQL,
+    "kmeans_keep_empty": KMEANS_KEEP_EMPTY_SQL,
+    "user_segments": USER_SEGMENTS_SQL,
+    "segment_new_accounts": SEGMENT_NEW_ACCOUNTS_SQL,
+    "segment_hashtags": SEGMENT_HASHTAGS_SQL,
     "graph_hop_distances": GRAPH_HOP_DISTANCES_SQL,
     "graph_hop_distances_resume": GRAPH_HOP_DISTANCES_SQL,
     "hop_distance_histogram": HOP_DISTANCE_HISTOGRAM_SQL,
