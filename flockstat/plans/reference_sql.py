@@ -46,6 +46,19 @@ stepped AS (
 
 LOAD_USERS_SQL = "WITH " + USER_FIELDS_CTE + "SELECT file_name, line_no, user_name, followers FROM kept_users"
 
+USER_LINE_REJECTS_SQL = "WITH " + USER_FIELDS_CTE + r"""
+SELECT file_name, line_no, line,
+       CASE WHEN trim(line) = '' THEN 'blank line'
+            WHEN t IS NULL THEN 'no comma'
+            WHEN t = '' THEN 'empty count'
+            WHEN lower(t) = 'followers' THEN 'header line'
+            WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN 'count does not fit 64 bits'
+            WHEN regexp_full_match(t, '[+-]?[0-9]*\.[0-9]*') THEN 'decimal count'
+            ELSE 'count is not an integer' END AS reason
+FROM user_fields
+WHERE NOT coalesce(regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL, false)
+"""
+
 ASSIGN_CLUSTERS_SQL = "WITH " + USER_FIELDS_CTE + "SELECT file_name, line_no, followers, cluster_id FROM assigned"
 
 KMEANS_STEP_SQL = ("WITH " + USER_FIELDS_CTE +
@@ -394,6 +407,7 @@ FROM credits GROUP BY 1
 
 ALL = {
     "load_users": LOAD_USERS_SQL,
+    "user_line_rejects": USER_LINE_REJECTS_SQL,
     "assign_clusters": ASSIGN_CLUSTERS_SQL,
     "kmeans_step": KMEANS_STEP_SQL,
     "centroid_shift": CENTROID_SHIFT_SQL,
