@@ -113,6 +113,23 @@ resolved AS (
 MENTION_GRAPH_EDGES_SQL = ("WITH " + POSTS_CTE + RESOLVED_CTE +
                            "SELECT author_id, mentioned_id, count(*) AS n FROM resolved GROUP BY ALL")
 
+# Fewest mention hops from the most mentioned account (most distinct
+# mentioning authors, ties least id) over author -> mentioned edges.
+MENTION_HOP_DISTANCES_SQL = "WITH RECURSIVE " + POSTS_CTE + RESOLVED_CTE + r""",
+medges AS (SELECT DISTINCT author_id AS src, mentioned_id AS dst FROM resolved WHERE author_id <> mentioned_id),
+msource AS (SELECT dst AS node_id FROM medges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 1),
+mhops(node_id, d) USING KEY (node_id) AS (
+  SELECT node_id, CAST(0 AS BIGINT) FROM msource
+  UNION
+  (SELECT o.node_id, o.d
+   FROM (SELECT e.dst AS node_id, min(w.d + 1) AS d
+         FROM mhops w JOIN medges e ON e.src = w.node_id GROUP BY e.dst) o
+   LEFT JOIN recurring.mhops r ON r.node_id = o.node_id
+   WHERE r.d IS NULL OR o.d < r.d)
+)
+SELECT node_id AS user_id, d AS hops FROM mhops
+"""
+
 TOP_MENTIONED_ACCOUNTS_SQL = "WITH " + POSTS_CTE + RESOLVED_CTE + r"""
 SELECT r.rank, r.user_id, u.screen_name, u.followers, r.n
 FROM (SELECT CAST(row_number() OVER (ORDER BY n DESC, user_id) AS INTEGER) AS rank, user_id, n

@@ -439,6 +439,7 @@ ALL = {
     "distance_history": DISTANCE_HISTORY_SQL,
     "shortest_path": SHORTEST_PATH_SQL,
     "follows_hop_distances": FOLLOWS_HOP_DISTANCES_SQL,
+    "streaming_follow_distances": FOLLOWS_HOP_DISTANCES_SQL,
     "audience_within_two_hops": AUDIENCE_WITHIN_TWO_HOPS_SQL,
     "follows_shortest_path": FOLLOWS_SHORTEST_PATH_SQL,
 }
