@@ -231,35 +231,33 @@ def lexmin_path_search(spark: SparkSession, edges: DataFrame, source: int, targe
 
 
 def _lexmin_levels(spark, e, source, target, state_dir, max_hops):
+    # Levels are partitions ``level=<i>`` of one table, so the nodes already
+    # reached are a single scan however many levels there are.
+    levels_dir = f"{state_dir}/levels"
     level = _write(spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"),
                                          F.lit(0).alias("hops"),
                                          F.array(F.lit(source).cast("bigint")).alias("path")),
-                   f"{state_dir}/level=0")
-    levels = [level]
-    seen = level.select("node_id")
+                   f"{levels_dir}/level=0")
     hops = 0
     reached = target is not None and target == source
     while max_hops is None or hops < max_hops:
         if reached:
             break
-        nxt = (levels[-1].join(e, levels[-1].node_id == e.src)
+        seen = spark.read.parquet(levels_dir).select("node_id")
+        nxt = (level.join(e, level.node_id == e.src)
                .select(F.col("dst").alias("node_id"), F.concat("path", F.array("dst")).alias("path"))
                .join(seen, "node_id", "left_anti")
                .groupBy("node_id").agg(F.min("path").alias("path"))
                .select("node_id", F.lit(hops + 1).alias("hops"), "path"))
         hit = F.lit(False) if target is None else F.col("node_id") == F.lit(target)
-        nxt, stats = _write_counting(nxt, f"{state_dir}/level={hops + 1}",
+        nxt, stats = _write_counting(nxt, f"{levels_dir}/level={hops + 1}",
                                      nodes=F.count(F.lit(1)), hits=F.sum(hit.cast("long")))
         if not stats.get("nodes"):
             break
         hops += 1
         reached = bool(stats.get("hits"))
-        levels.append(nxt)
-        seen = seen.unionByName(nxt.select("node_id"))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out, hops
+        level = nxt
+    return spark.read.parquet(levels_dir).where(F.col("level") <= hops).select("node_id", "hops", "path"), hops
 
 
 def path_rows(found: DataFrame, target: int, node_col: str = "node_id") -> DataFrame:
