@@ -59,12 +59,16 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
               .where(F.col(rank_col) <= k))
 
 
-def heavy_hitters_by_scalar(counts: DataFrame, keys: list[str], share: float) -> DataFrame:
+def heavy_hitters_by_scalar(counts: DataFrame, keys: list[str], share: float,
+                            total: Column | None = None) -> DataFrame:
     """Rows whose n is at least ``share`` of the total n, reported with est = n.
 
     The counts are exact: partial aggregation already shrinks the shuffle to
     one row per distinct key and partition, so a sketch would save little,
-    and exact counts meet any error bound.  The total is a scalar subquery.
+    and exact counts meet any error bound.  The total is a scalar subquery,
+    by default over ``counts``; a caller that knows a cheaper way to get the
+    same total passes it as ``total``.
     """
-    total = counts.agg(F.sum("n")).scalar()
+    if total is None:
+        total = counts.agg(F.sum("n")).scalar()
     return counts.where(F.col("n") >= F.lit(share) * total).select(*keys, F.col("n").alias("est"))

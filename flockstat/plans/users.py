@@ -234,11 +234,23 @@ def segment_new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def follower_quantiles_approx(spark: SparkSession, tables_dir: str,
                               probabilities: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate follower percentiles of the profiles (Greenwald-Khanna sketch)."""
-    users = read_table(spark, tables_dir, "users").where(F.col("followers").isNotNull())
-    q = users.agg(F.percentile_approx("followers", list(probabilities), accuracy).alias("q"))
+    """Approximate follower percentiles of the profiles (Greenwald-Khanna sketch).
+
+    For each p the result is a value whose rank (1-based, ascending) is close
+    to p N.  ``percentile_approx`` answers with the value at rank
+    ceil(p' N) give or take N / accuracy, so asking for
+    p' = (round(p N) - 1/2) / N centres the answer on the nearest whole rank:
+    the rank error is at most 1/2 + N / accuracy.  N comes from a count of
+    the non-null values first, a pass that reads one column.
+    """
+    users = read_table(spark, tables_dir, "users").where(F.col("followers").isNotNull()).select("followers")
+    n = users.count()
+    if n == 0:
+        return spark.createDataFrame([], "p double, followers bigint")
+    asked = [(min(n, max(1, round(p * n))) - 0.5) / n for p in probabilities]
+    q = users.agg(F.percentile_approx("followers", asked, accuracy).alias("q"))
     return q.select(F.posexplode("q").alias("i", "followers")).select(
-        F.element_at(F.array(*[F.lit(p) for p in probabilities]), F.col("i") + 1).alias("p"),
+        F.element_at(F.array(*[F.lit(float(p)) for p in probabilities]), F.col("i") + 1).alias("p"),
         F.col("followers").cast("bigint"))
 
 
