@@ -7,7 +7,7 @@ improved in the previous round can improve their neighbours, so each round
 joins just that *frontier* to the edges instead of shuffling the whole graph.
 
 Every round is written as a table below a state folder (on the shared
-checkpoint storage by default), bucketed on the node id, and the edges are
+checkpoint storage by default), in a fresh attempt folder, bucketed on the node id, and the edges are
 written once bucketed on the source node; each round therefore shuffles only
 the frontier and the new offers, never the edge list or the distance table.  That cuts the lineage, survives the loss of
 executors, and lets an interrupted run resume from its last complete round:
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flockstat.session import list_children, path_exists, scratch_path, write_marker
+from flockstat.session import attempt_path, committed_attempt, list_children, scratch_path, write_marker
 
 _DONE = "_COMPLETE"
 
@@ -51,8 +51,13 @@ class HopRun:
     state_dir: str
     rounds: int
 
-    def round_dir(self, r: int) -> str:
-        return f"{self.state_dir}/round={r}"
+    def round_dir(self, spark: SparkSession, r: int) -> str | None:
+        """The completed attempt folder of round ``r`` (None if there is none)."""
+        return _round_attempt(spark, self.state_dir, r)
+
+
+def _round_attempt(spark: SparkSession, state_dir: str, r: int) -> str | None:
+    return committed_attempt(spark, f"{state_dir}/round={r}", _DONE)
 
 
 def _complete_rounds(spark: SparkSession, state_dir: str) -> list[int]:
@@ -60,13 +65,13 @@ def _complete_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     for name in list_children(spark, state_dir):
         if name.startswith("round="):
             r = int(name.split("=", 1)[1])
-            if path_exists(spark, f"{state_dir}/{name}/{_DONE}"):
+            if _round_attempt(spark, state_dir, r) is not None:
                 done.append(r)
     return sorted(done)
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -74,7 +79,7 @@ def _write_counting(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dic
     """Write ``df`` and return it re-read, with aggregate metrics observed
     during the same job (no second pass over the data)."""
     obs = Observation()
-    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.mode("overwrite").parquet(path)
+    df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
     return df.sparkSession.read.parquet(path), obs.get
 
 
@@ -102,7 +107,7 @@ def _bucketed(df: DataFrame, path: str, key: str, buckets: int, observe: dict |
         df = df.observe(obs, *[m.alias(k) for k, m in observe.items()])
     if not aligned:
         df = df.repartition(buckets, key)
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.write.bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
     return spark.table(name), name, (obs.get if obs is not None else {})
 
@@ -119,7 +124,8 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     """Relax distances from ``starts`` until a round changes nothing.
 
     ``starts``: ``(node_id, distance)`` start distances (several sources and
-    non-zero starts allowed).  Round ``r`` leaves ``state_dir/round=r/dist``:
+    non-zero starts allowed).  Round ``r`` leaves ``dist`` in a fresh attempt
+    folder below ``state_dir/round=r``:
     every node with a distance after the round and a ``changed`` flag for the
     nodes that improved.  A round is one job: the previous round's changed
     nodes are joined to the edges, the offers are merged into the distances
@@ -134,14 +140,14 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     """
     state_dir = state_dir or scratch_path(spark, "hops")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edge_path = f"{state_dir}/edges-{buckets}"
+    edge_path = attempt_path(f"{state_dir}/edges-{buckets}")
     e, edge_table, _ = _bucketed(edges.select("src", "dst"), edge_path, "src", buckets)
     tables = [edge_table]
     try:
         done = _complete_rounds(spark, state_dir)
         if done:
             r = done[-1]
-            dist = spark.read.parquet(f"{state_dir}/round={r}/dist")
+            dist = spark.read.parquet(f"{_round_attempt(spark, state_dir, r)}/dist")
             if r > 0 and dist.where(F.col("changed")).isEmpty():
                 return HopRun(state_dir, r)
         else:
@@ -153,12 +159,13 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
                 flags = frontier.select("node_id", F.lit(True).alias("changed"))
                 init = base.join(flags, "node_id", "left").select(
                     "node_id", "distance", F.coalesce("changed", F.lit(False)).alias("changed"))
-            dist, name, _ = _bucketed(init, f"{state_dir}/round=0/dist", "node_id", buckets)
+            rdir = attempt_path(f"{state_dir}/round=0")
+            dist, name, _ = _bucketed(init, f"{rdir}/dist", "node_id", buckets)
             tables.append(name)
-            write_marker(spark, f"{state_dir}/round=0/{_DONE}")
+            write_marker(spark, f"{rdir}/{_DONE}")
         while max_rounds is None or r < max_rounds:
             r += 1
-            rdir = f"{state_dir}/round={r}"
+            rdir = attempt_path(f"{state_dir}/round={r}")
             moved = dist.where(F.col("changed")).select("node_id", "distance")
             offers = (moved.join(e, moved.node_id == e.src)
                       .groupBy(F.col("dst").alias("node_id"))
@@ -186,14 +193,14 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
 
 def final_distances(spark: SparkSession, run: HopRun) -> DataFrame:
     """``(node_id, distance)`` after the last round of a run."""
-    return spark.read.parquet(f"{run.round_dir(run.rounds)}/dist").select("node_id", "distance")
+    return spark.read.parquet(f"{run.round_dir(spark, run.rounds)}/dist").select("node_id", "distance")
 
 
 def distance_rounds(spark: SparkSession, run: HopRun, nodes: DataFrame) -> DataFrame:
     """``(iteration, node_id, distance, changed)`` for rounds 1..R and every node."""
     per_round = []
     for r in range(1, run.rounds + 1):
-        d = spark.read.parquet(f"{run.round_dir(r)}/dist")
+        d = spark.read.parquet(f"{run.round_dir(spark, r)}/dist")
         per_round.append(nodes.join(d, "node_id", "left").select(
             F.lit(r).alias("iteration"), "node_id", "distance",
             F.coalesce("changed", F.lit(False)).alias("changed")))

@@ -75,19 +75,20 @@ def merge_profile_changes(spark: SparkSession, tables_dir: str, state_path: str)
     current profiles are derived from the latest one.  Merging the same
     events again yields the same summaries, so a rerun changes nothing.
     """
-    from flockstat.plans.saved_counts import _committed_versions
+    from flockstat.plans.saved_counts import _committed_versions, version_path
+    from flockstat.session import attempt_path
 
     versions = _committed_versions(spark, state_path)
     if versions:
-        prev = spark.read.parquet(f"{state_path}/v={versions[-1]}")
+        prev = spark.read.parquet(version_path(spark, state_path, versions[-1]))
     else:
         users = read_table(spark, tables_dir, "users").select("user_id", *changes.FIELDS)
         prev = changes.base_rows(users)
     events = read_table(spark, tables_dir, "user_updates")
     merged = changes.merge_summaries(prev.select(*changes.SUMMARY_COLUMNS).unionByName(changes.event_rows(events)))
     nxt = (versions[-1] + 1) if versions else 1
-    path = f"{state_path}/v={nxt}"
-    merged.write.mode("overwrite").parquet(path)
+    path = attempt_path(f"{state_path}/v={nxt}")
+    merged.write.parquet(path)
     from flockstat.session import write_marker
     write_marker(spark, f"{path}/_COMMITTED")
     return changes.current_profiles(spark.read.parquet(path))

@@ -131,9 +131,9 @@ def shortest_path(spark: SparkSession, tables_dir: str, source: int | None = Non
 
 def write_graph_line_issues(spark: SparkSession, tables_dir: str, table_path: str) -> None:
     """Write the validation findings to a table (Parquet)."""
-    graph_line_issues(spark, tables_dir).write.mode("overwrite").parquet(table_path)
+    graph_line_issues(spark, tables_dir).write.parquet(table_path)
 
 
 def write_distance_history(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write every round's distances, partitioned by iteration."""
-    distance_history(spark, tables_dir).write.mode("overwrite").partitionBy("iteration").parquet(output_path)
+    distance_history(spark, tables_dir).write.partitionBy("iteration").parquet(output_path)

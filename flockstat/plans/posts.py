@@ -240,8 +240,8 @@ def run_token_frequency_program(spark: SparkSession, tables_dir: str, output_dir
 
     ``words``, ``hashtags`` and ``mentions`` hold ``token<TAB>n`` lines;
     ``words_sorted``, ``hashtags_sorted`` and ``mentions_sorted`` hold
-    ``n<TAB>token`` lines, n ascending then token.  Each output replaces the
-    earlier one; the counts are computed once (one scan of the feed) and
+    ``n<TAB>token`` lines, n ascending then token.  ``output_dir`` must not
+    hold these outputs yet (existing data is never replaced); the counts are computed once (one scan of the feed) and
     reused by the sorted outputs.  Any failed stage raises and fails the run.
     """
     from pyspark import StorageLevel

@@ -52,18 +52,21 @@ def write_sorted_saved_counts(spark: SparkSession, tables_dir: str, output_dir:
 def upsert_totals(spark: SparkSession, totals_path: str, counts: DataFrame) -> DataFrame:
     """Write ``counts`` as the new version of a totals table keyed by token.
 
-    The table is versioned: each call writes ``<totals_path>/v=<n+1>`` and
-    then commits it with a marker, and readers take the last committed
-    version, so an interrupted write is never seen.  Callers pass the full
+    The table is versioned: each call writes a fresh attempt below
+    ``<totals_path>/v=<n+1>`` and then commits it with a marker, and readers
+    take the last committed version, so an interrupted write is never seen
+    and never has to be removed.  Callers pass the full
     new totals (saved totals plus what is being added), which makes a rerun
     with the same inputs write the same table.
     """
     from flockstat.session import write_marker
 
+    from flockstat.session import attempt_path
+
     versions = _committed_versions(spark, totals_path)
     nxt = (versions[-1] + 1) if versions else 1
-    path = f"{totals_path}/v={nxt}"
-    counts.select("token", "n").write.mode("overwrite").parquet(path)
+    path = attempt_path(f"{totals_path}/v={nxt}")
+    counts.select("token", "n").write.parquet(path)
     write_marker(spark, f"{path}/_COMMITTED")
     return spark.read.parquet(path)
 
@@ -71,12 +74,19 @@ def upsert_totals(spark: SparkSession, totals_path: str, counts: DataFrame) -> D
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame | None:
     """The last committed version of a totals table, or None."""
     versions = _committed_versions(spark, totals_path)
-    return spark.read.parquet(f"{totals_path}/v={versions[-1]}") if versions else None
+    return spark.read.parquet(version_path(spark, totals_path, versions[-1])) if versions else None
 
 
 def _committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Version numbers ``v=<n>`` below ``path`` that carry a commit marker."""
-    from flockstat.session import list_children, path_exists
+    """Version numbers ``v=<n>`` below ``path`` with a committed attempt."""
+    from flockstat.session import list_children
 
     return sorted(int(n.split("=", 1)[1]) for n in list_children(spark, path)
-                  if n.startswith("v=") and path_exists(spark, f"{path}/{n}/_COMMITTED"))
+                  if n.startswith("v=") and version_path(spark, path, int(n.split("=", 1)[1])) is not None)
+
+
+def version_path(spark: SparkSession, path: str, version: int) -> str | None:
+    """The committed attempt folder of version ``version`` below ``path``."""
+    from flockstat.session import committed_attempt
+
+    return committed_attempt(spark, f"{path}/v={version}", "_COMMITTED")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from flockstat.operators import clustering as km
 from flockstat.plans.posts import tag_occurrences
 from flockstat.operators.frequency import count_occurrences
-from flockstat.session import list_children, path_exists, read_marker, scratch_path, write_marker
+from flockstat.session import attempt_path, committed_attempt, list_children, scratch_path, write_marker
 from flockstat.sources import lines as L
 from flockstat.sources.tables import read_table
 
@@ -145,18 +145,19 @@ def kmeans_resumable(spark: SparkSession, tables_dir: str, state_dir: str,
                      stop_after: int | None = None, max_iter: int = 50, tol: float = 0.005) -> DataFrame | None:
     """Follower k-means that saves the centroids of every round and resumes.
 
-    Round ``i`` is saved as ``state_dir/round=<i>`` (a small Parquet table)
-    and then committed by a marker file; on restart the run continues from
+    Round ``i`` is saved as a fresh attempt below ``state_dir/round=<i>`` (a
+    small Parquet table) and then committed by a marker file; on restart the run continues from
     the last committed round, so no completed round is recomputed.  With
     ``stop_after`` the run stops after that round (as an interruption would)
     and returns None unless it has finished.
     """
     schema = "cluster_id int, centroid double, size bigint, converged boolean"
-    done = sorted(int(n.split("=", 1)[1]) for n in list_children(spark, state_dir)
-                  if n.startswith("round=") and path_exists(spark, f"{state_dir}/{n}/_COMPLETE"))
+    saved = {int(n.split("=", 1)[1]): committed_attempt(spark, f"{state_dir}/{n}", "_COMPLETE")
+             for n in list_children(spark, state_dir) if n.startswith("round=")}
+    done = sorted(r for r, path in saved.items() if path is not None)
     if done:
         last = done[-1]
-        rows = spark.read.parquet(f"{state_dir}/round={last}").orderBy("cluster_id").collect()
+        rows = spark.read.parquet(saved[last]).orderBy("cluster_id").collect()
         cents = [r["centroid"] for r in rows]
         sizes = [int(r["size"]) for r in rows]
         finished = bool(rows[0]["converged"]) or last >= max_iter
@@ -165,8 +166,8 @@ def kmeans_resumable(spark: SparkSession, tables_dir: str, state_dir: str,
     if not finished:
         def save(_key, rnd):
             rows = [(i + 1, c, n, rnd.converged) for i, (c, n) in enumerate(zip(rnd.centroids, rnd.sizes))]
-            path = f"{state_dir}/round={rnd.iteration}"
-            spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+            path = attempt_path(f"{state_dir}/round={rnd.iteration}")
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
             write_marker(spark, f"{path}/_COMPLETE")
         limit = max_iter if stop_after is None else min(max_iter, stop_after)
         vw = _values(spark, tables_dir)
@@ -290,9 +291,9 @@ def follower_segments_random_init(spark: SparkSession, tables_dir: str, k: int =
 
 def write_user_line_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str) -> None:
     """Write the rejected export lines to a quarantine table (Parquet)."""
-    user_line_rejects(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    user_line_rejects(spark, tables_dir).write.parquet(quarantine_path)
 
 
 def write_kmeans_history(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write every round's centroids, partitioned by iteration."""
-    kmeans_history(spark, tables_dir).write.mode("overwrite").partitionBy("iteration").parquet(output_path)
+    kmeans_history(spark, tables_dir).write.partitionBy("iteration").parquet(output_path)

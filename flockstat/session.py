@@ -84,6 +84,29 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def attempt_path(base: str) -> str:
+    """A fresh folder below ``base`` for one attempt at writing a version.
+
+    Versioned state (rounds, batches, totals) is never overwritten: a retry
+    after a failure writes a new attempt next to the partial one, and readers
+    take an attempt that carries the commit marker.  So nothing written by an
+    earlier run is ever removed.
+    """
+    return f"{base.rstrip('/')}/attempt={uuid.uuid4().hex}"
+
+
+def committed_attempt(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
+    """An attempt folder below ``base`` holding ``marker``, or None.
+
+    Every committed attempt of one version holds the same rows (the version
+    is a function of committed inputs), so any of them may be read.
+    """
+    for name in sorted(list_children(spark, base)):
+        if name.startswith("attempt=") and path_exists(spark, f"{base}/{name}/{marker}"):
+            return f"{base}/{name}"
+    return None
+
+
 def materialize(df, label: str):
     """Write ``df`` once below the checkpoint root and return it read back.
 

@@ -1,7 +1,8 @@
 """Text outputs of the batch programs, written with Spark's text writer.
 
-Each writer replaces earlier output at the path (overwrite mode), as the
-original programs did by deleting their output folders first.
+Each writer creates its output folder and fails if the path already exists:
+the library never deletes or replaces data it did not write in the same run,
+so a rerun needs a fresh output folder.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ def _as_text(c: str) -> F.Column:
 
 
 def write_key_values(df: DataFrame, columns: list[str], path: str) -> None:
-    """Write ``c1<TAB>c2...`` lines, one per row, replacing earlier output."""
+    """Write ``c1<TAB>c2...`` lines, one per row, to a new folder."""
     df.select(F.concat_ws("\t", *[_as_text(c) for c in columns]).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def write_counts(counts: DataFrame, path: str, key: str = "token") -> None:
@@ -44,7 +45,7 @@ def write_pair_report(report: DataFrame, path: str, files: int = 2) -> None:
            .sortWithinPartitions(F.col("word"), (F.col("neighbor") != "*"), F.col("neighbor"))
            .select(F.concat(F.col("word"), F.lit(","), F.col("neighbor"), F.lit("\t"),
                             F.col("value").cast("string")).alias("value")))
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
 
 
 def stripe_text(stripe: str) -> F.Column:
@@ -57,7 +58,7 @@ def stripe_text(stripe: str) -> F.Column:
 def write_stripes(stripes: DataFrame, path: str) -> None:
     """``word<TAB>k,v;k,v;`` lines."""
     stripes.select(F.concat(F.col("word"), F.lit("\t"), stripe_text("stripe")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def write_graph(nodes: DataFrame, path: str, unreached: int = UNREACHED) -> None:
@@ -71,4 +72,4 @@ def write_graph(nodes: DataFrame, path: str, unreached: int = UNREACHED) -> None
         .otherwise(F.coalesce(F.col("distance"), F.lit(unreached)))
     adj = F.array_join(F.transform("neighbors", lambda n: F.concat(n.cast("string"), F.lit(":"))), "")
     nodes.select(F.concat(F.col("node_id").cast("string"), F.lit("\t"), dist.cast("string"),
-                          F.lit(" "), adj).alias("value")).write.mode("overwrite").text(path)
+                          F.lit(" "), adj).alias("value")).write.text(path)

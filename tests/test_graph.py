@@ -1,5 +1,8 @@
 """Adjacency loading, hop distances, histories and paths."""
 
+import glob
+import os
+
 from collections import deque
 
 from pyspark.sql import functions as F
@@ -83,9 +86,13 @@ def test_resume_ignores_partial_round(spark, data_root, scratch):
     state = f"{scratch}/resume"
     graph.graph_hop_distances_resume(spark, tables, state_dir=state, max_rounds=2)
     # A round that was being written when the run stopped: no commit marker.
-    spark.range(3).write.parquet(f"{state}/round=3/changed")
+    partial = f"{state}/round=3/attempt=stopped"
+    spark.range(3).write.parquet(f"{partial}/dist")
     resumed = sorted(graph.graph_hop_distances_resume(spark, tables, state_dir=state).collect())
     assert resumed == sorted(graph.graph_hop_distances(spark, tables).collect())
+    # The partial attempt is ignored, not removed; round 3 was written afresh.
+    assert os.path.isdir(f"{partial}/dist")
+    assert len(glob.glob(f"{state}/round=3/attempt=*/_COMPLETE")) == 1
 
 
 def _lexmin_path(edges, source, target):

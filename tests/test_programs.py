@@ -1,8 +1,10 @@
-"""Whole programs that write outputs: layouts, replacement and reruns."""
+"""Whole programs that write outputs: layouts, existing outputs and reruns."""
 
 import glob
 import os
 
+import pytest
+
 from flockstat.plans import feed, graph, posts, saved_counts, users
 
 
@@ -18,7 +20,8 @@ def test_token_program_writes_six_outputs(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     out = f"{scratch}/tokens"
     posts.run_token_frequency_program(spark, tables, out)
-    posts.run_token_frequency_program(spark, tables, out)  # replaces, does not append
+    with pytest.raises(Exception):
+        posts.run_token_frequency_program(spark, tables, out)  # never replaces existing output
     words = dict(ln.split("\t") for ln in _lines(f"{out}/words"))
     assert {k: int(v) for k, v in words.items()} == {r.token: r.n for r in posts.word_counts(spark, tables).collect()}
     ranked = [ln.split("\t") for ln in _lines(f"{out}/hashtags_sorted")]
