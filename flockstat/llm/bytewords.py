@@ -113,6 +113,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     return mix(values + (ends - starts).astype(np.uint64))
 
 
+def hash_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each run ``words[start:end]`` of word hashes."""
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _power_table(_BASE, len(words) + 1)[:len(words)], out=sums[1:])
+    values = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(words) + 1)[starts]
+    return mix(values + (ends - starts).astype(np.uint64))
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` consecutive word hashes.
 
