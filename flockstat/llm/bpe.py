@@ -29,24 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from flockstat.llm.bytewords import NON_BLANK, pieces, spans
-from flockstat.llm.units import PieceEncoder
+from flockstat.llm.units import BYTE_LETTERS, WHITE_SPACE, PieceEncoder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
-#: White space as the tokenizer's patterns understand it.
-_SPACE = r"\x09-\x0D\x20\x85\xA0  -     　"
-_WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
+_WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE_SPACE}\p{{L}}\p{{N}}]+")
 #: Added to the last byte of a word.
 _END = 256
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable letter that stands for each byte in a vocabulary: itself, or the next free one from U+0100."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
 class PrefixEncoder:
     """Encodes words of a byte-pair vocabulary; made from the text of a tokenizer file."""
 
@@ -59,7 +50,7 @@ class PrefixEncoder:
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.names = {i: t for t, i in [*self.vocabulary.items(), *self.special.items()]}
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        letters = _byte_letters()
+        letters = {chr(letter): byte for byte, letter in BYTE_LETTERS.items()}
 
         def symbols(token: str) -> str:
             """A token as one letter per byte; the last of a word is marked."""

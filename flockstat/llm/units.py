@@ -14,6 +14,12 @@ import numpy as np
 
 from flockstat.llm.bytewords import hash_spans
 
+#: White space as the patterns of tokenizer files understand it, inside a character class.
+WHITE_SPACE = r"\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: The code point of the printable letter that stands for each byte in a vocabulary: its own, or the next free one from 256.
+_PLAIN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = {b: b for b in _PLAIN} | {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PLAIN)}
+
 #: Pieces that one process remembers.
 REMEMBERED = 400_000
 
