@@ -101,9 +101,14 @@ def spans(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each span; ``lower`` reads A-Z as a-z."""
+    """A 64-bit hash of each span; ``lower`` reads A-Z as a-z.  Spans are in order; long data is read part by part."""
     if not len(starts):
         return np.zeros(0, np.uint64)
+    if len(data) > 2 * PIECE_BYTES and len(starts) > 1:
+        cuts = np.unique([0, *np.searchsorted(starts, np.arange(PIECE_BYTES, len(data), PIECE_BYTES)), len(starts)]).tolist()
+        if len(cuts) > 2:
+            return np.concatenate([hash_spans(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a], lower)
+                                   for a, b in zip(cuts[:-1], cuts[1:])])
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     terms = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
