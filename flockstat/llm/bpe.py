@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from flockstat.llm.bytewords import NON_BLANK, pieces, spans
-from flockstat.llm.units import BYTE_LETTERS, WHITE_SPACE, PieceEncoder
+from flockstat.llm.units import BYTE_LETTERS, REMEMBERED, WHITE_SPACE, PieceEncoder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -152,7 +152,7 @@ class PrefixEncoder:
                 for word in _WORDS.findall(part.lower()):
                     ids += self.encode_word(word.encode("utf-8"))
             found.append(np.array(ids, dtype=np.int32))
-        if len(self.pairs) > 2_000_000:
+        if len(self.pairs) > REMEMBERED:
             self.pairs.clear()
         return found
 
