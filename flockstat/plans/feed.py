@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockstat.operators import changes
 from flockstat.plans.posts import utc_date
-from flockstat.session import path_exists
+from flockstat.session import list_children
 from flockstat.sources.tables import TWEET_COLUMNS, first_deliveries, read_table
 
 
@@ -20,22 +20,18 @@ def tweet_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_tweets(spark: SparkSession, tables_dir: str, table_path: str) -> int:
     """Append the feed's new posts to a post table partitioned by created_date.
 
-    Posts already in the table are skipped (anti-join on tweet_id), so a
-    rerun on the same input adds nothing, and a run stopped midway leaves no
-    partial output: the file commit protocol publishes a write only when the
-    job succeeds.  Returns the number of posts appended.
+    Posts already in the table are skipped (anti-join on tweet_id) whenever
+    it holds any files, so neither a rerun on the same input nor a restart
+    after a stop during the commit adds a post twice.  Returns the number of
+    posts appended, counted while they are written.
     """
     fresh = tweet_ingest(spark, tables_dir)
-    if path_exists(spark, f"{table_path}/_SUCCESS"):
+    if any(name.startswith("created_date=") for name in list_children(spark, table_path)):
         have = spark.read.parquet(table_path).select("tweet_id")
         fresh = fresh.join(have, "tweet_id", "left_anti")
-    fresh = fresh.cache()
-    try:
-        n = fresh.count()
-        fresh.write.mode("append").partitionBy("created_date").parquet(table_path)
-    finally:
-        fresh.unpersist()
-    return n
+    appended = Observation()
+    fresh.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("created_date").parquet(table_path)
+    return appended.get["n"]
 
 
 def feed_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,13 +29,13 @@ def cleaned_posts(spark: SparkSession, tables_dir: str, columns: list[str] | Non
 def token_occurrences(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """One row per non-stop token occurrence (column ``token``) with ``keep`` columns.
 
-    Tokens are exploded first and filtered after, which keeps the stop test a
-    hashed set lookup inside generated code.
+    Tokens are exploded first; an anti-join with the stop list then drops its
+    words, so the list may have any size and is broadcast only while small.
     """
-    stops = read_stop_words(spark, tables_dir, ("all",))
+    stops = read_table(spark, tables_dir, "stop_words").where("scope = 'all'").select("word")
     posts = cleaned_posts(spark, tables_dir, keep)
     tokens = explode_values(posts, split_tokens("clean"), "token", keep)
-    return tokens.where(~is_stop_word("token", stops))
+    return tokens.join(stops, F.lower("token") == F.col("word"), "left_anti")
 
 
 def tag_occurrences(spark: SparkSession, tables_dir: str, kind: str, keep: list[str] | None = None,
@@ -158,11 +158,16 @@ def hashtag_users(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("users"), F.sum("n").cast("bigint").alias("n"))
 
 
-def approx_hashtag_users(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per hashtag, a HyperLogLog++ estimate of its distinct authors."""
+def approx_hashtag_users(spark: SparkSession, tables_dir: str, precision: int = 14) -> DataFrame:
+    """Per hashtag, an estimate of its distinct authors from a HyperLogLog sketch.
+
+    A sketch of 2**precision registers has a relative error of about
+    1.04 / 2**(precision / 2), 0.8 % by default.  It grows with the authors
+    it has seen, so the many rare hashtags stay small.
+    """
     occ = tag_occurrences(spark, tables_dir, "hashtags", ["user_id"], name="hashtag")
     return occ.groupBy("hashtag").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(precision))).cast("bigint").alias("users_est"))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:

@@ -63,13 +63,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
-    """Create a small file atomically enough to serve as a commit marker."""
+    """Create a small file that appears with its whole content, to serve as a commit marker."""
     fs, jpath = hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
+    _, partial = hadoop_fs(spark, f"{path.rpartition('/')[0]}/_partial-{uuid.uuid4().hex}")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(partial, jpath) and not fs.exists(jpath):
+        raise OSError(f"can't write {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

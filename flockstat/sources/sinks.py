@@ -64,12 +64,10 @@ def write_stripes(stripes: DataFrame, path: str) -> None:
 def write_graph(nodes: DataFrame, path: str, unreached: int = UNREACHED) -> None:
     """``id<TAB>distance n1:n2:`` lines; a null distance is written as ``unreached``.
 
-    A real distance equal to the sentinel would be read back as unreached, so
-    it fails the job instead.
+    A real distance of that value is written as it is.  Where the files are
+    read back, choose a value that no path reaches.
     """
-    dist = F.when(F.col("distance") == F.lit(unreached),
-                  F.raise_error(F.lit(f"distance equals the unreached sentinel {unreached}"))) \
-        .otherwise(F.coalesce(F.col("distance"), F.lit(unreached)))
+    dist = F.coalesce(F.col("distance"), F.lit(unreached))
     adj = F.array_join(F.transform("neighbors", lambda n: F.concat(n.cast("string"), F.lit(":"))), "")
     nodes.select(F.concat(F.col("node_id").cast("string"), F.lit("\t"), dist.cast("string"),
                           F.lit(" "), adj).alias("value")).write.text(path)

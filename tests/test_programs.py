@@ -58,6 +58,16 @@ def test_ingest_rerun_adds_nothing(spark, data_root, scratch):
     assert "created_date" in stored.columns
 
 
+def test_ingest_after_a_stop_during_commit(spark, data_root, scratch):
+    tables, table = f"{data_root}/sf0.001", f"{scratch}/posts"
+    # Posts were published, but the run stopped before its marker was written.
+    feed.tweet_ingest(spark, tables).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .partitionBy("created_date").parquet(table)
+    assert feed.ingest_tweets(spark, tables, table) == 0
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("tweet_id").distinct().count()
+
+
 def test_histories_partitioned_by_iteration(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     users.write_kmeans_history(spark, tables, f"{scratch}/km")

@@ -35,6 +35,12 @@ def test_bad_saved_count_fails(spark):
         L.load_saved_counts(bad).collect()
 
 
+def test_real_distance_of_the_unreached_value_is_written(spark, scratch):
+    nodes = spark.createDataFrame([(1, 125, [2])], "node_id long, distance long, neighbors array<long>")
+    sinks.write_graph(nodes, f"{scratch}/graph")
+    assert [ln for part in _read_lines(f"{scratch}/graph") for ln in part] == ["1\t125 2:"]
+
+
 def test_graph_round_trip(spark, scratch):
     nodes = spark.createDataFrame([(1, 0, [2, 3]), (2, None, []), (3, 4, [1])],
                                   "node_id long, distance long, neighbors array<long>")
