@@ -4,20 +4,20 @@ The graph is an edge table ``(src, dst)``.  Distances follow the classic
 parallel breadth-first program: in every round each node takes the least of
 its own distance and any in-neighbour's distance plus one.  Only nodes that
 improved in the previous round can improve their neighbours, so each round
-joins just that *frontier* to the edges instead of shuffling the whole graph.
-
-Every round is written as a table below a state folder (on the shared
-checkpoint storage by default), in a fresh attempt folder, bucketed on the node id, and the edges are
-written once bucketed on the source node; each round therefore shuffles only
-the frontier and the new offers, never the edge list or the distance table.  That cuts the lineage, survives the loss of
-executors, and lets an interrupted run resume from its last complete round:
-a round counts as complete only once its ``_COMPLETE`` marker exists, so a
-partly written round is ignored and redone.
+joins just that *frontier* to the edges.
+
+A round writes only the nodes that improved, as a fresh attempt folder below
+a state folder (on the shared checkpoint storage by default); a node's
+distance is the least that any round wrote.  So a run writes about one row per
+node, however many rounds it takes.  Edges are a plain table: adaptive
+execution broadcasts a small frontier and splits the followers of a popular
+account over several tasks.  Written rounds cut the lineage, survive the loss
+of executors, and let an interrupted run resume: a round counts only once its
+``_COMPLETE`` marker exists, so a partly written round is redone.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from flockstat.session import attempt_path, committed_attempt, list_children, scratch_path, write_marker
 
 _DONE = "_COMPLETE"
+_DISTANCE = "node_id bigint, distance bigint"
 
 
 def relax_once(dist: DataFrame, edges: DataFrame) -> DataFrame:
@@ -36,85 +37,52 @@ def relax_once(dist: DataFrame, edges: DataFrame) -> DataFrame:
     ``(node_id, distance, changed)`` for every node that has a distance after
     the round; ``changed`` marks a new or strictly lower distance.
     """
-    offers = (dist.join(edges, dist.node_id == edges.src)
-              .groupBy(F.col("dst").alias("node_id"))
-              .agg(F.min(F.col("distance") + 1).alias("offer")))
+    offers = _offers(dist, edges).withColumnRenamed("distance", "offer")
     both = dist.withColumnRenamed("distance", "old").join(offers, "node_id", "full_outer")
     new = F.least("old", "offer")
     return both.select("node_id", new.alias("distance"),
                        (F.col("old").isNull() | (F.col("offer") < F.col("old"))).alias("changed"))
 
 
-@dataclass
-class HopRun:
-    """Where a finished run's tables live and how many rounds it took."""
-    state_dir: str
-    rounds: int
-
-    def round_dir(self, spark: SparkSession, r: int) -> str | None:
-        """The completed attempt folder of round ``r`` (None if there is none)."""
-        return _round_attempt(spark, self.state_dir, r)
+def _offers(moved: DataFrame, edges: DataFrame) -> DataFrame:
+    """The least distance that ``moved`` nodes offer to each node they point to."""
+    return (moved.join(edges, moved.node_id == edges.src)
+            .groupBy(F.col("dst").alias("node_id")).agg(F.min(F.col("distance") + 1).alias("distance")))
 
 
-def _round_attempt(spark: SparkSession, state_dir: str, r: int) -> str | None:
-    return committed_attempt(spark, f"{state_dir}/round={r}", _DONE)
-
+@dataclass
+class HopRun:
+    """Where a run's rounds lie, from round 0 (the start distances) on."""
+    paths: list[str]
 
-def _complete_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    done = []
-    for name in list_children(spark, state_dir):
-        if name.startswith("round="):
-            r = int(name.split("=", 1)[1])
-            if _round_attempt(spark, state_dir, r) is not None:
-                done.append(r)
-    return sorted(done)
+    @property
+    def rounds(self) -> int:
+        return len(self.paths) - 1
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _saved_rounds(spark: SparkSession, state_dir: str) -> list[str]:
+    """The complete attempts of rounds 0, 1, 2 and so on, up to the first that is missing."""
+    names, found = set(list_children(spark, state_dir)), []
+    while f"round={len(found)}" in names:
+        path = committed_attempt(spark, f"{state_dir}/round={len(found)}", _DONE)
+        if path is None:
+            break
+        found.append(path)
+    return found
 
 
-def _write_counting(df: DataFrame, path: str, **metrics) -> tuple[DataFrame, dict]:
+def _write_counting(df: DataFrame, path: str, schema: str, **metrics) -> tuple[DataFrame, dict]:
     """Write ``df`` and return it re-read, with aggregate metrics observed
     during the same job (no second pass over the data)."""
     obs = Observation()
     df.observe(obs, *[m.alias(k) for k, m in metrics.items()]).write.parquet(path)
-    return df.sparkSession.read.parquet(path), obs.get
-
-
-def _bucketed(df: DataFrame, path: str, key: str, buckets: int, observe: dict | None = None,
-              aligned: bool = False):
-    """Write ``df`` as ``buckets`` hash buckets on ``key`` and return it as a
-    bucketed table, plus any observed metrics.
-
-    Rows are first hash-partitioned on ``key`` so that each task writes one
-    file per bucket.  ``aligned=True`` skips that shuffle for rows that
-    already are: a full outer join of a bucketed table with a side shuffled
-    into the same number of parts keeps every key in its bucket's task, even
-    though the planner cannot tell for the coalesced join key.
-
-    Reading a bucketed table tells the planner that the rows are already
-    hash-partitioned on ``key``, so a join or aggregation on ``key`` shuffles
-    only its other side.  The catalog entry is external (data stays at
-    ``path``) and is dropped by ``_release`` once the round is over.
-    """
-    spark = df.sparkSession
-    name = f"flockstat_{key}_{uuid.uuid4().hex}"
-    obs = None
-    if observe:
-        obs = Observation()
-        df = df.observe(obs, *[m.alias(k) for k, m in observe.items()])
-    if not aligned:
-        df = df.repartition(buckets, key)
-    (df.write.bucketBy(buckets, key).sortBy(key)
-     .option("path", path).saveAsTable(name))
-    return spark.table(name), name, (obs.get if obs is not None else {})
+    return df.sparkSession.read.schema(schema).parquet(path), obs.get
 
 
-def _release(spark: SparkSession, name: str | None) -> None:
-    if name:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+def _written_edges(edges: DataFrame, state_dir: str) -> DataFrame:
+    path = attempt_path(f"{state_dir}/edges")
+    edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")).write.parquet(path)
+    return edges.sparkSession.read.schema("src bigint, dst bigint").parquet(path)
 
 
 def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
@@ -124,157 +92,135 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     """Relax distances from ``starts`` until a round changes nothing.
 
     ``starts``: ``(node_id, distance)`` start distances (several sources and
-    non-zero starts allowed).  Round ``r`` leaves ``dist`` in a fresh attempt
-    folder below ``state_dir/round=r``:
-    every node with a distance after the round and a ``changed`` flag for the
-    nodes that improved.  A round is one job: the previous round's changed
-    nodes are joined to the edges, the offers are merged into the distances
-    with one full outer join, and the number of changes is observed while the
-    round is written.  The round that changes nothing is recorded too.  If
-    ``state_dir`` already holds complete rounds the run resumes after the
-    last one; ``max_rounds`` stops early (an interrupted run, for instance).
-    ``on_round(r, dist, changed)`` is called for each round computed in this
-    call.  ``frontier`` restricts the first round to the given
-    ``(node_id, distance)`` rows (already part of ``starts``), which is how an
-    incremental update after new edges propagates only what changed.
+    non-zero starts allowed).  A round is one job: the previous round's
+    changed nodes are joined to the edges, and the offers that beat every
+    distance written so far are the next round.  The round that changes
+    nothing is recorded too.  If ``state_dir`` already holds complete rounds
+    the run resumes after the last one; ``max_rounds`` stops early (an
+    interrupted run, for instance).  ``on_round(r, dist, changed)`` is called
+    for each round computed in this call.  ``frontier`` restricts the first
+    round to the given ``(node_id, distance)`` rows (already part of
+    ``starts``), which is how an incremental update after new edges
+    propagates only what changed.
     """
     state_dir = state_dir or scratch_path(spark, "hops")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edge_path = attempt_path(f"{state_dir}/edges-{buckets}")
-    e, edge_table, _ = _bucketed(edges.select("src", "dst"), edge_path, "src", buckets)
-    tables = [edge_table]
-    try:
-        done = _complete_rounds(spark, state_dir)
-        if done:
-            r = done[-1]
-            dist = spark.read.parquet(f"{_round_attempt(spark, state_dir, r)}/dist")
-            if r > 0 and dist.where(F.col("changed")).isEmpty():
-                return HopRun(state_dir, r)
-        else:
-            r = 0
-            base = starts.select("node_id", F.col("distance").cast("bigint"))
-            if frontier is None:
-                init = base.withColumn("changed", F.lit(True))
-            else:
-                flags = frontier.select("node_id", F.lit(True).alias("changed"))
-                init = base.join(flags, "node_id", "left").select(
-                    "node_id", "distance", F.coalesce("changed", F.lit(False)).alias("changed"))
-            rdir = attempt_path(f"{state_dir}/round=0")
-            dist, name, _ = _bucketed(init, f"{rdir}/dist", "node_id", buckets)
-            tables.append(name)
-            write_marker(spark, f"{rdir}/{_DONE}")
-        while max_rounds is None or r < max_rounds:
-            r += 1
-            rdir = attempt_path(f"{state_dir}/round={r}")
-            moved = dist.where(F.col("changed")).select("node_id", "distance")
-            offers = (moved.join(e, moved.node_id == e.src)
-                      .groupBy(F.col("dst").alias("node_id"))
-                      .agg(F.min(F.col("distance") + 1).alias("offer")))
-            merged = (dist.select("node_id", F.col("distance").alias("old"))
-                      .join(offers, "node_id", "full_outer")
-                      .select("node_id", F.least("old", "offer").alias("distance"),
-                              (F.col("offer").isNotNull() & (F.col("old").isNull() | (F.col("offer") < F.col("old"))))
-                              .alias("changed")))
-            dist, name, stats = _bucketed(merged, f"{rdir}/dist", "node_id", buckets, aligned=True,
-                                          observe={"changes": F.sum(F.col("changed").cast("long"))})
-            _release(spark, tables.pop())
-            tables.append(name)
-            write_marker(spark, f"{rdir}/{_DONE}")
-            if on_round is not None:
-                on_round(r, dist.select("node_id", "distance"),
-                         dist.where(F.col("changed")).select("node_id", "distance"))
-            if not stats.get("changes"):
-                break
-    finally:
-        for name in tables:
-            _release(spark, name)
-    return HopRun(state_dir, r)
+    read = spark.read.schema(_DISTANCE)
+    paths = _saved_rounds(spark, state_dir)
+    if paths:
+        moved = read.parquet(paths[-1])
+        if len(paths) > 1 and moved.isEmpty():
+            return HopRun(paths)
+    else:
+        paths = [attempt_path(f"{state_dir}/round=0")]
+        starts.select("node_id", F.col("distance").cast("bigint")).write.parquet(paths[0])
+        write_marker(spark, f"{paths[0]}/{_DONE}")
+        moved = read.parquet(paths[0]) if frontier is None else frontier
+    edges = _written_edges(edges, state_dir)
+    while max_rounds is None or len(paths) <= max_rounds:
+        known = read.parquet(*paths).toDF("known", "best")
+        offers = _offers(moved, edges)
+        better = offers.join(known, (F.col("node_id") == F.col("known")) & (F.col("best") <= F.col("distance")), "left_anti")
+        path = attempt_path(f"{state_dir}/round={len(paths)}")
+        moved, stats = _write_counting(better, path, _DISTANCE, changes=F.count(F.lit(1)))
+        write_marker(spark, f"{path}/{_DONE}")
+        paths.append(path)
+        if on_round is not None:
+            on_round(len(paths) - 1, final_distances(spark, HopRun(paths)), moved)
+        if not stats["changes"]:
+            break
+    return HopRun(paths)
 
 
 def final_distances(spark: SparkSession, run: HopRun) -> DataFrame:
     """``(node_id, distance)`` after the last round of a run."""
-    return spark.read.parquet(f"{run.round_dir(spark, run.rounds)}/dist").select("node_id", "distance")
+    return spark.read.schema(_DISTANCE).parquet(*run.paths).groupBy("node_id").agg(F.min("distance").alias("distance"))
 
 
 def distance_rounds(spark: SparkSession, run: HopRun, nodes: DataFrame) -> DataFrame:
-    """``(iteration, node_id, distance, changed)`` for rounds 1..R and every node."""
-    per_round = []
-    for r in range(1, run.rounds + 1):
-        d = spark.read.parquet(f"{run.round_dir(spark, r)}/dist")
-        per_round.append(nodes.join(d, "node_id", "left").select(
-            F.lit(r).alias("iteration"), "node_id", "distance",
-            F.coalesce("changed", F.lit(False)).alias("changed")))
-    if not per_round:
-        return nodes.select(F.lit(0).alias("iteration"), "node_id",
-                            F.lit(None).cast("bigint").alias("distance"),
-                            F.lit(False).alias("changed")).where(F.lit(False))
-    out = per_round[0]
-    for snap in per_round[1:]:
-        out = out.unionByName(snap)
-    return out
+    """``(iteration, node_id, distance, changed)`` for rounds 1..R and every node.
+
+    All rounds are read as one table.  A node's few changes are folded into
+    an array first, and each round then takes the least distance so far.
+    """
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"/round=(\d+)/attempt=", 1).cast("int")
+    changes = (spark.read.schema(_DISTANCE).parquet(*run.paths).select("node_id", "distance", number.alias("round"))
+               .groupBy("node_id").agg(F.collect_list(F.struct("round", "distance")).alias("changes")))
+    so_far = F.filter("changes", lambda c: c["round"] <= F.col("iteration"))
+    return (nodes.join(changes, "node_id", "left")
+            .withColumn("iteration", F.explode(F.filter(F.sequence(F.lit(0), F.lit(run.rounds)), lambda i: i > 0)))
+            .select("iteration", "node_id", F.array_min(F.transform(so_far, lambda c: c["distance"])).alias("distance"),
+                    F.coalesce(F.exists("changes", lambda c: c["round"] == F.col("iteration")), F.lit(False)).alias("changed")))
 
 
 # ---------------------------------------------------------------- paths
 
+_LEVEL = "node_id bigint, parent bigint, place bigint"
+
+
+@dataclass
+class PathSearch:
+    """The levels of a breadth-first search: ``(node_id, parent, place)`` of the nodes at each number of hops."""
+    paths: list[str]
+
+    @property
+    def hops(self) -> int:
+        return len(self.paths) - 1
+
+
 def lexmin_path_search(spark: SparkSession, edges: DataFrame, source: int, target: int | None = None,
-                       state_dir: str | None = None, max_hops: int | None = None) -> tuple[DataFrame, int | None]:
-    """Breadth-first search from ``source`` carrying, for every node reached,
-    its least shortest path (element-wise numeric order of node ids).
-
-    The least path to ``w`` at level ``i+1`` is the least path of an
-    in-neighbour at level ``i`` followed by ``w``, because all candidate paths
-    have the same length; so each level needs only a ``min`` over arrays per
-    node.  Stops when ``target`` is reached, when a level is empty, or after
-    ``max_hops`` levels.  Returns the levels' union ``(node_id, hops, path)``
-    and the number of the last non-empty level.
+                       state_dir: str | None = None, max_hops: int | None = None) -> PathSearch:
+    """Breadth-first search from ``source`` that finds each node's least shortest path
+    (element-wise numeric order of node ids).
+
+    Paths to one level all have the same length, so the least path to a node
+    comes from the in-neighbour whose own path is least.  Each level is
+    sorted by (place of the parent, id), and a node's place in that order is
+    all that the next level compares; no row carries a path.  Stops when
+    ``target`` is reached, when a level is empty, or after ``max_hops`` levels.
     """
     state_dir = state_dir or scratch_path(spark, "paths")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e, edge_table, _ = _bucketed(edges.select("src", "dst"), f"{state_dir}/edges", "src", buckets)
-    try:
-        return _lexmin_levels(spark, e, source, target, state_dir, max_hops)
-    finally:
-        _release(spark, edge_table)
-
-
-def _lexmin_levels(spark, e, source, target, state_dir, max_hops):
-    # Levels are partitions ``level=<i>`` of one table, so the nodes already
-    # reached are a single scan however many levels there are.
-    levels_dir = f"{state_dir}/levels"
-    level = _write(spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"),
-                                         F.lit(0).alias("hops"),
-                                         F.array(F.lit(source).cast("bigint")).alias("path")),
-                   f"{levels_dir}/level=0")
-    hops = 0
-    reached = target is not None and target == source
-    while max_hops is None or hops < max_hops:
-        if reached:
-            break
-        seen = spark.read.parquet(levels_dir).select("node_id")
-        nxt = (level.join(e, level.node_id == e.src)
-               .select(F.col("dst").alias("node_id"), F.concat("path", F.array("dst")).alias("path"))
-               .join(seen, "node_id", "left_anti")
-               .groupBy("node_id").agg(F.min("path").alias("path"))
-               .select("node_id", F.lit(hops + 1).alias("hops"), "path"))
+    edges = _written_edges(edges, state_dir)
+    read = spark.read.schema(_LEVEL)
+    paths = [f"{state_dir}/level=0"]
+    spark.range(1).select(F.lit(source).cast("bigint").alias("node_id"), F.lit(None).cast("bigint").alias("parent"),
+                          F.lit(0).cast("bigint").alias("place")).write.parquet(paths[0])
+    level, reached = read.parquet(paths[0]), target == source
+    while not reached and (max_hops is None or len(paths) <= max_hops):
+        seen = read.parquet(*paths).select(F.col("node_id").alias("dst"))
+        least = (level.select(F.col("node_id").alias("src"), "place").join(edges, "src")
+                 .groupBy("dst").agg(F.min(F.struct("place", "src")).alias("before"))
+                 .join(seen, "dst", "left_anti"))
+        # Ids that rise with the sorted order; written once, so they stay as they are.
+        ordered = (least.orderBy("before.place", "dst")
+                   .select(F.col("dst").alias("node_id"), F.col("before.src").alias("parent"),
+                           F.monotonically_increasing_id().alias("place")))
         hit = F.lit(False) if target is None else F.col("node_id") == F.lit(target)
-        nxt, stats = _write_counting(nxt, f"{levels_dir}/level={hops + 1}",
-                                     nodes=F.count(F.lit(1)), hits=F.sum(hit.cast("long")))
-        if not stats.get("nodes"):
+        path = f"{state_dir}/level={len(paths)}"
+        level, stats = _write_counting(ordered, path, _LEVEL, nodes=F.count(F.lit(1)), hits=F.sum(hit.cast("long")))
+        if not stats["nodes"]:
             break
-        hops += 1
-        reached = bool(stats.get("hits"))
-        level = nxt
-    return spark.read.parquet(levels_dir).where(F.col("level") <= hops).select("node_id", "hops", "path"), hops
-
+        paths.append(path)
+        reached = bool(stats["hits"])
+    return PathSearch(paths)
 
-def path_rows(found: DataFrame, target: int, node_col: str = "node_id") -> DataFrame:
-    """``(hop, node)`` rows of the stored path to ``target`` (none if unreached)."""
-    return (found.where(F.col("node_id") == F.lit(target))
-            .select(F.posexplode("path").alias("hop", node_col))
-            .select(F.col("hop").cast("int"), F.col(node_col).cast("bigint")))
 
+def path_rows(spark: SparkSession, found: PathSearch, target: int | None = None, node_col: str = "node_id") -> DataFrame:
+    """``(hop, node)`` rows of the path to ``target``, none if it wasn't reached.
 
-def farthest_node(found: DataFrame) -> int | None:
-    """The reached node of greatest hop count, ties least id."""
-    row = found.orderBy(F.col("hops").desc(), F.col("node_id").asc()).select("node_id").first()
-    return None if row is None else int(row[0])
+    By default the target is the node with most hops (ties: least id).  The
+    walk back looks up one node in one level per hop, with the filter pushed
+    to the files.
+    """
+    read = spark.read.schema(_LEVEL)
+    if target is None:
+        target = read.parquet(found.paths[-1]).agg(F.min("node_id")).first()[0]
+    walk: list[int] = []
+    node = target
+    for hop in range(found.hops, -1, -1):
+        row = read.parquet(found.paths[hop]).where(F.col("node_id") == F.lit(node)).select("parent").first()
+        if row is not None:
+            walk.append(node)
+            node = row[0]
+        elif walk:
+            raise RuntimeError(f"level {hop} doesn't hold node {node}")
+    return spark.createDataFrame(list(enumerate(reversed(walk))), f"hop int, {node_col} bigint")

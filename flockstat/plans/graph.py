@@ -123,10 +123,7 @@ def shortest_path(spark: SparkSession, tables_dir: str, source: int | None = Non
         if row is None or row[0] is None:
             return spark.createDataFrame([], "hop int, node_id bigint")
         source = int(row[0])
-    found, _ = G.lexmin_path_search(spark, edges, source, target)
-    if target is None:
-        target = G.farthest_node(found)
-    return G.path_rows(found, target)
+    return G.path_rows(spark, G.lexmin_path_search(spark, edges, source, target), target)
 
 
 def write_graph_line_issues(spark: SparkSession, tables_dir: str, table_path: str) -> None:

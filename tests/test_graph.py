@@ -29,10 +29,10 @@ def test_distances_rounds_and_paths(spark, scratch):
     assert changes == [2, 1, 0]
     final = dict(L.graph_node_ids(parsed).join(G.final_distances(spark, run), "node_id", "left").collect())
     assert final == {1: 0, 2: 1, 3: 1, 4: 2, 5: None, 6: None}
-    found, _ = G.lexmin_path_search(spark, edges, 1, 4, state_dir=f"{scratch}/p")
-    assert [r.node_id for r in G.path_rows(found, 4).orderBy("hop").collect()] == [1, 2, 4]
-    found, _ = G.lexmin_path_search(spark, edges, 1, 5, state_dir=f"{scratch}/q")
-    assert G.path_rows(found, 5).count() == 0
+    found = G.lexmin_path_search(spark, edges, 1, 4, state_dir=f"{scratch}/p")
+    assert [r.node_id for r in G.path_rows(spark, found, 4).orderBy("hop").collect()] == [1, 2, 4]
+    found = G.lexmin_path_search(spark, edges, 1, 5, state_dir=f"{scratch}/q")
+    assert G.path_rows(spark, found, 5).count() == 0
 
 
 def test_several_sources_and_stale_distances(spark, scratch):
@@ -87,11 +87,11 @@ def test_resume_ignores_partial_round(spark, data_root, scratch):
     graph.graph_hop_distances_resume(spark, tables, state_dir=state, max_rounds=2)
     # A round that was being written when the run stopped: no commit marker.
     partial = f"{state}/round=3/attempt=stopped"
-    spark.range(3).write.parquet(f"{partial}/dist")
+    spark.range(3).write.parquet(partial)
     resumed = sorted(graph.graph_hop_distances_resume(spark, tables, state_dir=state).collect())
     assert resumed == sorted(graph.graph_hop_distances(spark, tables).collect())
     # The partial attempt is ignored, not removed; round 3 was written afresh.
-    assert os.path.isdir(f"{partial}/dist")
+    assert os.path.isdir(partial)
     assert len(glob.glob(f"{state}/round=3/attempt=*/_COMPLETE")) == 1
 
 
