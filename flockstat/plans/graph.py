@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.operators import graph as G
+from flockstat.operators.components import connected_components
 from flockstat.session import scratch_path
 from flockstat.sources import lines as L
 from flockstat.sources import sinks
@@ -39,6 +40,14 @@ def reverse_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_sort(F.collect_list("src")).alias("in_neighbors"))
 
 
+def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node with the least node of its connected part; edges join both ways."""
+    parsed = _parsed(spark, tables_dir)
+    found = connected_components(L.graph_edges_from_lines(parsed), "src", "dst").withColumnRenamed("node", "node_id")
+    return (L.graph_node_ids(parsed).join(found, "node_id", "left")
+            .select("node_id", F.coalesce("component", "node_id").alias("component_id")))
+
+
 def graph_line_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation findings per line: blank, no_adjacency, repeat_node, dangling_neighbor."""
     raw = read_table(spark, tables_dir, "graph_lines")

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.functions.text import (
-    clean_text, extract_hashtags, extract_mentions, is_stop_word, lower_ascii,
+    clean_text, extract_hashtags, extract_mentions, lower_ascii,
     split_tokens, without_stop_words,
 )
 from flockstat.operators.frequency import (
     by_frequency, count_occurrences, explode_values, heavy_hitters_by_scalar, top_k, top_k_per_group,
 )
+from flockstat.session import materialize
+from flockstat.sources.sinks import write_counts, write_sorted_counts
 from flockstat.sources.tables import read_posts, read_stop_words, read_table
 
 
@@ -107,12 +109,33 @@ def mentions_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_frequency_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, hashtag and mention counts stacked, tagged by ``report``.
 
-    One scan of the feed feeds all three counts: each post yields its tokens,
-    hashtags and mentions as one array of (report, token) entries, and a
-    single aggregation counts them.
     """
-    stops = read_stop_words(spark, tables_dir, ("all",))
-    posts = cleaned_posts(spark, tables_dir)
+    return token_reports(read_posts(spark, tables_dir, ["text"]), read_table(spark, tables_dir, "stop_words"))
+
+
+def text_folder_token_reports(spark: SparkSession, folder: str, stop_words: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Word, hashtag and mention counts of a folder of text files with one post per line.
+
+    Equal lines are separate posts.  ``stop_words`` has the columns ``word``
+    and ``scope``.  With ``output_dir``, also writes the six text outputs of
+    ``run_token_frequency_program`` there.
+    """
+    counts = token_reports(spark.read.text(folder).withColumnRenamed("value", "text"), stop_words)
+    if output_dir is not None:
+        counts = materialize(counts, "token-reports")
+        write_token_reports(counts, output_dir)
+    return counts
+
+
+def token_reports(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(report, token, n)`` over the ``text`` of any posts.
+
+    One scan feeds all three counts: each post yields its tokens, hashtags
+    and mentions as one array of (report, token) entries, and a single
+    aggregation counts them.
+    """
+    stops = stop_words.where("scope = 'all'").select("word")
+    posts = posts.select(clean_text("text").alias("clean"))
 
     def tagged(arr, report):
         return F.transform(arr, lambda t: F.struct(F.lit(report).alias("report"), t.alias("token")))
@@ -123,7 +146,7 @@ def token_frequency_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         tagged(extract_mentions("clean"), "mentions"),
     )
     occ = posts.select(F.explode(entries).alias("e")).select("e.report", "e.token")
-    occ = occ.where((F.col("report") != "words") | ~is_stop_word("token", stops))
+    occ = occ.join(stops, (F.col("report") == "words") & (F.lower("token") == F.col("word")), "left_anti")
     return count_occurrences(occ, ["report", "token"])
 
 
@@ -228,6 +251,11 @@ def mention_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.sum("n").cast("bigint").alias("n")))
 
 
+def mentions_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(user_id, token, n)``: every mention that names an account, with its occurrences."""
+    return _resolve(mention_counts(spark, tables_dir), read_table(spark, tables_dir, "users"))
+
+
 def top_mentioned_accounts(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k accounts with most resolved mentions, with their follower counts."""
     users = read_table(spark, tables_dir, "users")
@@ -249,15 +277,12 @@ def run_token_frequency_program(spark: SparkSession, tables_dir: str, output_dir
     hold these outputs yet (existing data is never replaced); the counts are computed once (one scan of the feed) and
     reused by the sorted outputs.  Any failed stage raises and fails the run.
     """
-    from pyspark import StorageLevel
-
-    from flockstat.sources.sinks import write_counts, write_sorted_counts
-
-    counts = token_frequency_reports(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for report in ("words", "hashtags", "mentions"):
-            part = counts.where(F.col("report") == report).select("token", "n")
-            write_counts(part, f"{output_dir}/{report}")
-            write_sorted_counts(part, f"{output_dir}/{report}_sorted")
-    finally:
-        counts.unpersist()
+    write_token_reports(materialize(token_frequency_reports(spark, tables_dir), "token-reports"), output_dir)
+
+
+def write_token_reports(counts: DataFrame, output_dir: str) -> None:
+    """Write ``(report, token, n)`` rows as the six text outputs."""
+    for report in ("words", "hashtags", "mentions"):
+        part = counts.where(F.col("report") == report).select("token", "n")
+        write_counts(part, f"{output_dir}/{report}")
+        write_sorted_counts(part, f"{output_dir}/{report}_sorted")

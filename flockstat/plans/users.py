@@ -191,6 +191,17 @@ def kmeans_resume(spark: SparkSession, tables_dir: str, state_dir: str | None =
 
 # ---------------------------------------------------------------- profiles
 
+def profile_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(user_id, cluster_id)`` of the profiles with a follower count, clustered on those counts."""
+    users = read_table(spark, tables_dir, "users").where("followers is not null").select("user_id", "followers")
+    vw = km.persisted_values(users, "followers")
+    try:
+        res = km.kmeans(vw)
+    finally:
+        vw.unpersist()
+    return users.select("user_id", km.nearest_cluster("followers", res.centroids).alias("cluster_id"))
+
+
 def segment_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashtag occurrences per follower segment of the posting account.
 
@@ -198,14 +209,7 @@ def segment_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     first counted per (author, hashtag), which folds the heavy automated
     account into few rows, and only then joined to the authors' segments.
     """
-    users = read_table(spark, tables_dir, "users").select("user_id", "followers")
-    vw = km.persisted_values(users, "followers")
-    try:
-        res = km.kmeans(vw)
-    finally:
-        vw.unpersist()
-    segments = users.where(F.col("followers").isNotNull()).select(
-        "user_id", km.nearest_cluster("followers", res.centroids).alias("cluster_id"))
+    segments = profile_segments(spark, tables_dir)
     per_user = count_occurrences(
         tag_occurrences(spark, tables_dir, "hashtags", ["user_id"], name="hashtag"), ["user_id", "hashtag"])
     return (per_user.join(segments, "user_id")

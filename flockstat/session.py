@@ -29,8 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder)"
             )
-        root = tempfile.mkdtemp(prefix="flockstat-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = sc.getCheckpointDir() or tempfile.mkdtemp(prefix="flockstat-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def first_deliveries(tweets: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per tweet_id: the delivered copy with the least received_at,
-    then the least text (null text last).
+    then the least text (null text last), then the other columns in table order.
 
     The feed redelivers some posts, immediately or much later.  This keeps the
     first delivery of each post.  It shuffles once on tweet_id; Spark inserts a
@@ -33,10 +33,11 @@ def first_deliveries(tweets: DataFrame, columns: list[str] | None = None) -> Dat
     lets the scan read only those columns.
     """
     keep = [c for c in (columns or TWEET_COLUMNS) if c != "tweet_id"]
-    needed = ["tweet_id"] + sorted(set(keep) | {"received_at", "text"})
-    order = Window.partitionBy("tweet_id").orderBy(
-        F.col("received_at").asc(), F.col("text").asc_nulls_last()
-    )
+    # Columns after the last one kept can't change what is returned.
+    others = [c for c in TWEET_COLUMNS if c not in ("tweet_id", "received_at", "text")]
+    ties = others[:max((others.index(c) + 1 for c in keep if c in others), default=0)]
+    needed = ["tweet_id"] + sorted({*keep, *ties, "received_at", "text"})
+    order = Window.partitionBy("tweet_id").orderBy(*[F.col(c).asc_nulls_last() for c in ("received_at", "text", *ties)])
     ranked = tweets.select(*needed).withColumn("_delivery", F.row_number().over(order))
     return ranked.where(F.col("_delivery") == 1).select("tweet_id", *keep)
 
