@@ -145,8 +145,13 @@ def kmeans_runs(vw: DataFrame, starts: dict, max_iter: int = 50, tol: float = 0.
     results = {k: KMeansResult(list(v), [0] * len(v)) for k, v in starts.items()}
     active = dict(cur)
     it = first_iteration
+    sums: dict = {}
+    settled: set = set()
     while active and it <= max_iter:
-        sums = _round_sums(vw, active, exact)
+        # Centroids that a round left as they were give the same sums again.
+        moving = {key: v for key, v in active.items() if key not in settled}
+        if moving:
+            sums = {k: v for k, v in sums.items() if k[0] in settled} | _round_sums(vw, moving, exact)
         still = {}
         for key, old in active.items():
             new, sizes = _step(old, sums, key, mean, on_empty)
@@ -159,6 +164,8 @@ def kmeans_runs(vw: DataFrame, starts: dict, max_iter: int = 50, tol: float = 0.
                 on_round(key, rnd)
             if not conv:
                 still[key] = new
+            if new == old:
+                settled.add(key)
         active = still
         it += 1
     return results

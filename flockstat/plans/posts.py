@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from flockstat.functions.text import (
     clean_text, extract_hashtags, extract_mentions, lower_ascii,
-    split_tokens, without_stop_words,
+    split_tokens,
 )
 from flockstat.operators.frequency import (
     by_frequency, count_occurrences, explode_values, heavy_hitters_by_scalar, top_k, top_k_per_group,
 )
 from flockstat.session import materialize
 from flockstat.sources.sinks import write_counts, write_sorted_counts
-from flockstat.sources.tables import read_posts, read_stop_words, read_table
+from flockstat.sources.tables import read_posts, read_table
 
 
 def cleaned_posts(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -28,16 +28,31 @@ def cleaned_posts(spark: SparkSession, tables_dir: str, columns: list[str] | Non
     return read_posts(spark, tables_dir, cols).withColumn("clean", clean_text("text"))
 
 
-def token_occurrences(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
-    """One row per non-stop token occurrence (column ``token``) with ``keep`` columns.
+def meaningful_tokens(posts: DataFrame, stop_words: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per token of ``clean`` that ``stop_words.word`` doesn't list, with ``keep`` columns.
 
     Tokens are exploded first; an anti-join with the stop list then drops its
     words, so the list may have any size and is broadcast only while small.
     """
-    stops = read_table(spark, tables_dir, "stop_words").where("scope = 'all'").select("word")
-    posts = cleaned_posts(spark, tables_dir, keep)
     tokens = explode_values(posts, split_tokens("clean"), "token", keep)
-    return tokens.join(stops, F.lower("token") == F.col("word"), "left_anti")
+    return tokens.join(stop_words.select("word"), F.lower("token") == F.col("word"), "left_anti")
+
+
+def token_lists(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(tweet_id, tokens)``: each post's tokens that ``stop_words.word`` doesn't list, in text order.
+
+    Posts without such tokens have an empty list.
+    """
+    tokens = posts.select("tweet_id", F.posexplode_outer(split_tokens("clean")).alias("place", "token"))
+    listed = tokens.join(stop_words.select("word").distinct(), F.lower("token") == F.col("word"), "left")
+    kept = F.when(F.col("token").isNotNull() & F.col("word").isNull(), F.struct("place", "token"))
+    return listed.groupBy("tweet_id").agg(F.array_sort(F.collect_list(kept))["token"].alias("tokens"))
+
+
+def token_occurrences(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """One row per non-stop token occurrence (column ``token``) with ``keep`` columns."""
+    stops = read_table(spark, tables_dir, "stop_words").where("scope = 'all'")
+    return meaningful_tokens(cleaned_posts(spark, tables_dir, keep), stops, keep)
 
 
 def tag_occurrences(spark: SparkSession, tables_dir: str, kind: str, keep: list[str] | None = None,
@@ -57,9 +72,8 @@ def normalize_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's non-stop tokens in text order, case and repeats kept."""
-    stops = read_stop_words(spark, tables_dir, ("all",))
-    posts = cleaned_posts(spark, tables_dir)
-    return posts.select("tweet_id", without_stop_words(split_tokens("clean"), stops).alias("tokens"))
+    stops = read_table(spark, tables_dir, "stop_words").where("scope = 'all'")
+    return token_lists(cleaned_posts(spark, tables_dir), stops)
 
 
 def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:

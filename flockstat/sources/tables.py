@@ -45,21 +45,3 @@ def first_deliveries(tweets: DataFrame, columns: list[str] | None = None) -> Dat
 def read_posts(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The feed's posts, one row per tweet_id (first delivery)."""
     return first_deliveries(read_table(spark, tables_dir, "tweets"), columns)
-
-
-def read_stop_words(spark: SparkSession, tables_dir: str, scopes: tuple[str, ...] | None = ("all",),
-                    max_words: int = 100_000) -> list[str]:
-    """The stop list as a Python list, for use as a literal set in expressions.
-
-    ``scopes=None`` takes every scope.  The list is fixed and small; its size
-    is checked before it is brought to the driver so that a wrong table cannot
-    flood it.
-    """
-    sw = read_table(spark, tables_dir, "stop_words")
-    if scopes is not None:
-        sw = sw.where(F.col("scope").isin(list(scopes)))
-    sw = sw.select("word").distinct()
-    n = sw.count()
-    if n > max_words:
-        raise ValueError(f"stop list has {n} entries, more than the {max_words} allowed")
-    return [r.word for r in sw.collect()]

@@ -61,11 +61,11 @@ def test_invariants_on_feed(spark, data_root):
     assert co.pair_counts(sums).exceptAll(exploded).count() == 0
 
 
-def test_salted_long_posts_give_the_same_sums(spark):
+def test_long_posts_in_blocks_give_the_same_sums(spark):
     texts = ["cat cat dog fox owl emu yak", "cat fox", "owl", "dog cat dog fox fox emu emu emu", ""]
     lists = _lists(spark, texts, 2)
     plain = sorted(co.pair_sums(lists).collect())
-    # Two pairs per group splits every post with more than one distinct word.
-    salted = sorted(co.pair_sums(lists, pairs_per_group=2, partitions=5).collect())
-    assert salted == plain
+    # Blocks of one word and one neighbour split every post with more than one distinct word.
+    blocks = sorted(co.pair_sums(lists, pairs_per_block=2, partitions=5).collect())
+    assert blocks == plain
     assert len(plain) == len({(r.word, r.neighbor) for r in plain})
