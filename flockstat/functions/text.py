@@ -88,11 +88,3 @@ def without_stop_words(tokens: str | Column, stop_words: Iterable[str]) -> Colum
     if not stops:
         return _col(tokens)
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(stops))
-
-
-def is_stop_word(token: str | Column, stop_words: Iterable[str]) -> Column:
-    """True when the token's lower-case form is listed."""
-    stops = sorted(set(stop_words))
-    if not stops:
-        return F.lit(False)
-    return F.lower(_col(token)).isin(stops)

@@ -3,7 +3,7 @@
 The data are first folded into ``(value, weight)`` rows — one per distinct
 follower count — and persisted.  Each Lloyd round is then a single
 aggregation over that table: every row is assigned to its nearest centroid by
-an expression over k literals (no join, no shuffle of rows), and Spark's
+an expression over an array of k centroids (no join, no shuffle of rows), and Spark's
 partial aggregation sends only k partial sums per partition to the final
 stage.  Only the k new centroids come back to the driver.
 
@@ -40,19 +40,18 @@ def seed_centroids(k: int = 10) -> list[float]:
     return [float(500 * (i - 1) * (i + 2)) for i in range(1, k + 1)]
 
 
-def _distance(value: Column, centroid: float, exact: bool) -> Column:
-    if exact:
-        return F.abs(value.cast("double") - F.lit(float(centroid)))
-    # Whole-number centroids: compare exactly, without 64-bit overflow.
-    return F.abs(value.cast("decimal(20,0)") - F.lit(int(centroid)).cast("decimal(20,0)"))
-
-
 def nearest_cluster(value: str | Column, centroids: Sequence[float], exact: bool = False) -> Column:
-    """Id (1-based, int) of the centroid nearest to ``value``; ties to the lowest id."""
-    v = F.col(value) if isinstance(value, str) else value
-    cands = [F.struct(_distance(v, c, exact).alias("d"), F.lit(i + 1).alias("id"))
-             for i, c in enumerate(centroids)]
-    return F.array_min(F.array(*cands)).getField("id").cast("int")
+    """Id (1-based, int) of the centroid nearest to ``value``; ties to the lowest id.
+
+    The centroids are one array literal, so every round has the same generated
+    code and Spark compiles it once.
+    """
+    # Whole-number centroids are compared exactly, without 64-bit overflow.
+    kind, number = ("double", float) if exact else ("decimal(20,0)", int)
+    v = (F.col(value) if isinstance(value, str) else value).cast(kind)
+    known = F.array(*[F.lit(number(c)).cast(kind) for c in centroids])
+    distances = F.transform(known, lambda c, i: F.struct(F.abs(v - c).alias("distance"), (i + 1).alias("id")))
+    return F.array_min(distances)["id"].cast("int")
 
 
 def centroid_of(cluster_id: str | Column, centroids: Sequence[float]) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from flockstat.functions.text import (
     clean_text, extract_hashtags, extract_mentions, split_tokens, without_stop_words,
 )
+from flockstat.plans.posts import token_lists
 
 STOPS = "rt the com @ b don t 7 q and of is".split()
 
@@ -43,3 +44,9 @@ def test_cleaning_is_idempotent_and_keeps_null(spark):
 def test_stop_filter_keeps_case_and_repeats(spark):
     df = spark.createDataFrame([(["The", "cat", "THE", "cat", "Cat"],)], "t array<string>")
     assert df.select(without_stop_words(F.col("t"), ["the"]).alias("k")).first().k == ["cat", "cat", "Cat"]
+
+
+def test_token_lists_with_a_stop_list_of_any_size(spark):
+    posts = spark.createDataFrame([(1, "The cat the Cat cat"), (2, "w7 W8"), (3, ""), (4, None)], "tweet_id long, clean string")
+    stops = spark.range(150_000).select(F.concat(F.lit("w"), "id").alias("word")).union(spark.createDataFrame([("the",), ("the",)], "word string"))
+    assert {r.tweet_id: r.tokens for r in token_lists(posts, stops).collect()} == {1: ["cat", "Cat", "cat"], 2: [], 3: [], 4: []}
