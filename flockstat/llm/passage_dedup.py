@@ -4,9 +4,9 @@ Texts are cut into lines, and lines at the ends of sentences, because shared
 passages are often pasted into the middle of a line.  Each unit of five words
 or more is normalised (words only, in lower case) and hashed; the document
 with the smallest id keeps a unit and every other copy is a repeat.  Repeats
-that follow each other form a passage, with any shorter units between them,
-and a passage of enough words is removed from the text.  A stray sentence
-that two texts share by chance is left alone.
+without a word between them form a passage, and a passage of enough words is
+removed from the text.  A stray sentence that two texts share by chance is
+left alone.
 """
 
 from __future__ import annotations
@@ -34,10 +34,10 @@ STOPS[[ord(c) for c in ".!?"]] = True
 
 
 def text_units(data: np.ndarray, offsets: np.ndarray, least: int = UNIT_WORDS) -> dict[str, np.ndarray]:
-    """Lines and sentences with ``least`` words or more: text, number in it, byte span, words, hash, and whether the text had it before."""
+    """Lines and sentences with ``least`` words or more: text, byte span, word span, hash, and whether the text had it before."""
     starts, ends, first = spans(data, offsets, ALPHANUMERIC)
     if not len(starts):
-        return {c: np.zeros(0, np.int64) for c in ("text", "number", "begin", "end", "words", "digest", "again")}
+        return {c: np.zeros(0, np.int64) for c in ("text", "begin", "end", "from", "to", "digest", "again")}
     breaks = data == 0x0A
     breaks[:-1] |= STOPS[data[:-1]] & BLANKS[data[1:]]
     texts = text_of_row(first)
@@ -48,12 +48,11 @@ def text_units(data: np.ndarray, offsets: np.ndarray, least: int = UNIT_WORDS) -
     long = tails - heads >= least
     heads, tails, digests = heads[long], tails[long], digests[long]
     texts = texts[heads]
-    edges = np.searchsorted(texts, np.arange(len(offsets)))
     order = np.argsort(digests ^ mix(texts.astype(np.uint64) + np.uint64(1)), kind="stable")
     again = np.zeros(len(heads), bool)
     again[order[1:]] = (digests[order[1:]] == digests[order[:-1]]) & (texts[order[1:]] == texts[order[:-1]])
-    return {"text": texts, "number": np.arange(len(heads)) - edges[texts], "begin": starts[heads] - offsets[texts],
-            "end": ends[tails - 1] - offsets[texts], "words": tails - heads, "digest": digests.view(np.int64), "again": again}
+    return {"text": texts, "begin": starts[heads] - offsets[texts], "end": ends[tails - 1] - offsets[texts],
+            "from": heads - first[texts], "to": tails - first[texts], "digest": digests.view(np.int64), "again": again}
 
 
 def _units(least: int):
@@ -63,24 +62,24 @@ def _units(least: int):
                 found = text_units(data, offsets, least)
                 owners = batch.column(0).slice(begin, end - begin).take(pa.array(found.pop("text").astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [owners, *(pa.array(found[c]).cast(pa.int32()) for c in ("number", "begin", "end", "words")),
+                    [owners, *(pa.array(found[c]).cast(pa.int32()) for c in ("begin", "end", "from", "to")),
                      pa.array(found["digest"]), pa.array(found["again"].astype(bool))],
-                    names=["doc_id", "number", "begin", "end", "words", "digest", "again"])
+                    names=["doc_id", "begin", "end", "from", "to", "digest", "again"])
     return run
 
 
 def _passages(repeats: list[dict], least: int, data: bytes) -> list[tuple[int, int]]:
     """Byte spans of runs of repeated units with ``least`` words or more, with the full stop that ends them."""
-    found: list[list[int]] = []
-    for unit in sorted(repeats, key=lambda u: u["number"]):
-        if found and unit["number"] <= found[-1][0] + 1:
-            found[-1][0], found[-1][2] = unit["number"], unit["end"]
-            found[-1][3] += unit["words"]
-        else:
-            found.append([unit["number"], unit["begin"], unit["end"], unit["words"]])
+    found: list[dict] = []
+    for unit in sorted(repeats, key=lambda u: (u["from"], u["to"])):
+        if not found or unit["from"] > found[-1]["to"]:
+            found.append(dict(unit))
+        elif unit["to"] > found[-1]["to"]:
+            found[-1].update(end=unit["end"], to=unit["to"])
     spans_ = []
-    for _, begin, end, words in found:
-        if words >= least:
+    for passage in found:
+        begin, end = passage["begin"], passage["end"]
+        if passage["to"] - passage["from"] >= least:
             while end < len(data) and data[end] in b".!?":
                 end += 1
             spans_.append((begin, end))
@@ -127,10 +126,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     units = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text")).where("doc_id is not null and text is not null")
     key = units.schema["doc_id"].dataType.simpleString()
     units = materialize(units.mapInArrow(
-        _units(unit_words), f"doc_id {key}, number int, begin int, end int, words int, digest long, again boolean"), "text-units")
+        _units(unit_words), f"doc_id {key}, begin int, end int, `from` int, `to` int, digest long, again boolean"), "text-units")
     shared = (units.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
               .where("last > keeper").select("digest", "keeper"))
-    unit = F.struct("number", "begin", "end", "words")
+    unit = F.struct("begin", "end", "from", "to")
     repeats = (units.join(shared, "digest", "left").where("again or doc_id > keeper")
                .groupBy(F.col("doc_id").alias("repeats of")).agg(F.collect_set(unit).alias("repeated units")))
     joined = docs.join(repeats, docs[doc_id] == F.col("repeats of"), "left").drop("repeats of")

@@ -86,6 +86,15 @@ def test_repeated_passages(docs):
     assert found[10].text == PROSE[0] and not found[10].removed
 
 
+def test_unique_text_between_repeats_stays(spark):
+    above, below = "Ten words stand above the text on every single page.", "Ten other words stand below the text on every page."
+    poem, chinese = "Red sky\nCold sea\nOne boat\nNo wind", "春天的河水慢慢流过小镇旁边的旧桥\n孩子们在岸上放风筝"
+    texts = [f"{above}\nfirst page\n{below}", f"{above}\n{poem}\n{below}", f"{above}\n{chinese}\n{below}", f"{above}\n{below}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passage_dedup.remove_repeated_passages(rows).collect()}
+    assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: ""}
+
+
 @pytest.fixture(scope="module")
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
