@@ -95,6 +95,15 @@ def test_unique_text_between_repeats_stays(spark):
     assert found == {0: texts[0], 1: texts[1], 2: texts[2], 3: ""}
 
 
+def test_repeats_of_short_lines_and_without_blanks_go(spark):
+    song = "\n".join(f"{a} {b}" for a in ("red", "cold", "old", "new") for b in ("sky", "sea", "boat", "wind"))
+    chinese = "春天的河水慢慢流过小镇旁边的旧桥。孩子们在岸上放风筝，老人坐在树下喝茶！远处的山还有一点雪，田里的人正忙着种菜。"
+    texts = [f"A song\n{song}\nend", f"Their song\n{song}\nlast", f"另一个故事从这里开始。{chinese}就这样结束了。", f"今天我们说别的事情。{chinese}再见。"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passage_dedup.remove_repeated_passages(rows).collect()}
+    assert found == {0: texts[0], 1: "Their song\n\nlast", 2: texts[2], 3: "今天我们说别的事情。再见。"}
+
+
 @pytest.fixture(scope="module")
 def tokenizers_dir():
     return os.environ["TOKENIZER_DIR"]
