@@ -245,15 +245,39 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) ->
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
-def _cut(shared, at: int, most: int) -> object:
+def _mark(shared, at: int) -> object:
+    """Add the numbers of hit words to those in the last column."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
+            marks = batch.column(batch.num_columns - 1).to_pylist()
+            for begin, _, data, offsets in pieces(batch.column(at)):
+                _, _, first, hit, pairs = automaton.hits(data, offsets)
+                for text in np.unique(pairs[:, 0]).tolist():
+                    own = np.flatnonzero(hit[first[text]:first[text + 1]])
+                    marks[begin + text] = np.union1d(marks[begin + text] or own, own).tolist()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks, pa.list_(pa.int32()))], names=batch.schema.names)
+    return run
+
+
+def _cut(shared, at: int, most: int, marked: bool) -> object:
+    """Cut hit words, with ``marked`` also those that the last column names, which is dropped."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.value
+        for batch in batches:
+            marks = {}
+            if marked:
+                column = batch.column(batch.num_columns - 1)
+                marks = {row: column[row].as_py() for row in np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False)).tolist()}
+                batch = pa.RecordBatch.from_arrays(batch.columns[:-1], names=batch.schema.names[:-1])
             texts, kept = [], []
-            for _, _, data, offsets in pieces(batch.column(at)):
+            for begin, end, data, offsets in pieces(batch.column(at)):
                 starts, ends, first, hit, pairs = automaton.hits(data, offsets)
+                earlier = [row - begin for row in marks if begin <= row < end]
+                for text in earlier:
+                    hit[first[text] + np.array(marks[begin + text])] = True
                 changed = {}
-                for text in np.unique(pairs[:, 0]).tolist():
+                for text in sorted({*pairs[:, 0].tolist(), *earlier}):
                     own = slice(first[text], first[text + 1])
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[own], [0]]).astype(np.int8))).reshape(-1, 2)
                     cut = [offsets[text]]
@@ -283,11 +307,15 @@ def remove_item_passages(docs: DataFrame, items: DataFrame, text: str = "text",
 
     A document that is mostly item text (over ``most_coverage`` percent of its
     words) is dropped.  Texts without a hit, null texts among them, stay as they are.
+    All items are looked for in the original text before anything is cut.
     """
-    for automaton in item_automata(items, window=window):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-        docs = docs.mapInArrow(_cut(shared, docs.columns.index(text), most_coverage), docs.schema)
-    return docs
+    schema, at = docs.schema, docs.columns.index(text)
+    *others, last = [docs.sparkSession.sparkContext.broadcast(a) for a in item_automata(items, window=window)]
+    if others:
+        docs = docs.withColumn("hit words", F.lit(None).cast("array<int>"))
+    for shared in others:
+        docs = docs.mapInArrow(_mark(shared, at), docs.schema)
+    return docs.mapInArrow(_cut(last, at, most_coverage, bool(others)), schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,17 @@ def test_item_passages(spark, docs):
     assert clean[10] == PROSE[0] and clean[0] is None
 
 
+def test_items_in_several_blocks_are_cut_at_once(spark, monkeypatch):
+    text = [f"t{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(text[5 * i:5 * i + 12])) for i in range(4)], "item_id long, text string")
+    rows = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(text[:40])), (2, None), (3, "other words")], "doc_id long, text string")
+    whole = sorted(decontamination.remove_item_passages(rows, items).collect())
+    assert [r.doc_id for r in whole] == [0, 2, 3] and whole[0].text.split() == text[27:]
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 5)
+    assert len(list(decontamination.item_automata(items))) > 1
+    assert sorted(decontamination.remove_item_passages(rows, items).collect()) == whole
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(docs).collect()}
     assert len(found) == len(TEXTS)
