@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -162,6 +163,18 @@ def test_licenses(docs):
     assert {i: x for i, x in found.items() if x} == {9: ["MIT"]}
 
 
+def test_licenses_inside_longer_texts(spark):
+    bsd, mit = license_scan.TEMPLATES["BSD-3-Clause"][-1], license_scan.TEMPLATES["MIT"][-1]
+    before, after = "Some words about the use of this program come first. " * 5, " And the rest of the page follows here." * 5
+    texts = {"This project is released under the MIT License.": ["MIT"],
+             "Copyright 2020 Jane Doe. Released under the MIT License.": ["MIT"],
+             before + textwrap.fill(mit, 60) + after: ["MIT"], before + textwrap.fill(bsd, 70) + after: ["BSD-3-Clause"],
+             before + "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License." + after: ["CC-BY-NC-4.0"],
+             before + after: []}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.licenses for r in license_scan.scan_licenses(rows).collect()} == texts
+
+
 def test_rules_score_held_out_texts():
     rng = np.random.default_rng(1)
     values = rng.random((2000, len(quality_model.STATISTICS)))
