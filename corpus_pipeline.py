@@ -30,11 +30,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of documents that are near-copies of each other, keep the one with the smallest id."""
+    """Of documents that are near-copies of each other, keep the one with the smallest id.
+
+    Of rows with the same id and text one stays; an id's different texts all stay.
+    """
     copies = materialize(similar_classes(docs).where("component_id <> doc_id").select("doc_id"), "near-copies")
     if copies.count() <= BROADCAST_IDS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    several = materialize(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    number = several.count()
+    if not number:
+        return kept
+    if number <= BROADCAST_IDS:
+        several = F.broadcast(several)
+    once = kept.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(several, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -25,6 +25,13 @@ def test_tables_without_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
 
 
+def test_documents_delivered_twice_stay_once(spark):
+    rows = [(1, "one text"), (1, "one text"), (1, "another text"), (2, "a third"), (None, "no id"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[1:]))
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_every_odd_row_has_a_result(spark, data_root, job):
     table, key = ("pages", "page_id") if job is warc.archived_pages else ("documents", "doc_id")
