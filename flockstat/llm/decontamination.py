@@ -9,8 +9,9 @@ window are hit.
 
 Only runs of words that all occur in some item can hold a window, so the rest
 of a text is skipped, and many runs advance through the automaton together as
-numpy arrays.  Items are handled in blocks of bounded size; a document is
-compared with every block.
+numpy arrays.  Items are handled in blocks of bounded size, one after the
+other; a document is compared with every block, and what is found meets again
+by the number of the document's row.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from flockstat.llm.bytewords import ALPHANUMERIC, hash_spans, pieces, spans, text_of_row
+from flockstat.session import materialize
 
 #: Words of an item that a document must repeat in a row.
 WINDOW_WORDS = 10
@@ -194,16 +196,18 @@ def item_automata(items: DataFrame, item_id: str = "item_id", text: str = "text"
         yield ItemAutomaton(found, window)
 
 
-_FOUND = "n_words long, hits array<struct<begin:int,end:int>>, items array<string>"
+_RUNS = ArrayType(StructType([StructField("begin", IntegerType()), StructField("end", IntegerType())]))
+_FOUND = [StructField("n_words", LongType()), StructField("hits", _RUNS), StructField("items", ArrayType(StringType()))]
 
 
 def _find(shared) -> object:
+    """Put what is found in the last column, a text, in its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             counts, hits, items = [], [], []
-            for _, _, data, offsets in pieces(batch.column(1)):
+            for _, _, data, offsets in pieces(batch.column(batch.num_columns - 1)):
                 _, _, first, hit, pairs = automaton.hits(data, offsets)
                 counts.append(np.diff(first))
                 hits += [None] * (len(first) - 1)
@@ -215,49 +219,67 @@ def _find(shared) -> object:
                     items[at] = sorted(set().union(*(automaton.items[n] for n in pairs[pairs[:, 0] == text, 1])))
             if counts:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(counts)), pa.array([h or [] for h in hits], kind),
-                     pa.array(items, pa.list_(pa.string()))], names=["doc_id", "n_words", "hits", "items"])
+                    [*batch.columns[:-1], pa.array(np.concatenate(counts)), pa.array([h or [] for h in hits], kind),
+                     pa.array(items, pa.list_(pa.string()))], names=[*batch.schema.names[:-1], "n_words", "hits", "items"])
     return run
 
 
+_ROW = "row of input"
+
+
+def _search(texts: DataFrame, automaton: ItemAutomaton) -> DataFrame:
+    """What the last column of ``texts`` has of the items, beside the other columns."""
+    shared = texts.sparkSession.sparkContext.broadcast(automaton)
+    return texts.mapInArrow(_find(shared), StructType(texts.schema.fields[:-1] + _FOUND))
+
+
+def _search_blocks(docs: DataFrame, text: str, automata: Iterator[ItemAutomaton]) -> tuple[DataFrame, DataFrame | None, ItemAutomaton]:
+    """``docs``, the hits and items of its rows in all blocks but the last, and the last block's automaton.
+
+    With several blocks ``docs`` is stored with numbered rows, and findings
+    are kept by these numbers.  One automaton at a time is made and sent to
+    the tasks.
+    """
+    last, found = next(automata), None
+    for automaton in automata:
+        if found is None:
+            docs = materialize(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+        one = _search(docs.select(_ROW, F.col(text).cast("string")), last).where(F.size("hits") > 0)
+        one = materialize(one.select(_ROW, "hits", "items"), "item-passages")
+        last, found = automaton, one if found is None else found.union(one)
+    if found is not None:
+        found = found.groupBy(_ROW).agg(F.flatten(F.collect_list("hits")).alias("earlier hits"), F.flatten(F.collect_list("items")).alias("earlier items"))
+    return docs, found, last
+
+
+def _joined_runs(runs: Column) -> Column:
+    """Runs of words, those that touch or overlap as one."""
+    def add(done: Column, run: Column) -> Column:
+        last = done[F.size(done) - 1]
+        longer = F.struct(last["begin"].alias("begin"), F.greatest(last["end"], run["end"]).alias("end"))
+        return (F.when(F.size(done) == 0, F.array(run)).when(last["end"] < run["begin"], F.concat(done, F.array(run)))
+                .otherwise(F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))))
+    return F.aggregate(F.array_sort(runs), F.array().cast(_RUNS), add)
+
+
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``) its item passages.
 
     Returns ``doc_id``, ``n_words``, ``hits`` (runs of hit words, by word
     number) and ``items`` (sorted names of the items found).  Null and empty
-    texts have no words and no hits.  With items beyond one block, rows of
-    one ``doc_id`` are returned as one.
+    texts have no words and no hits.  Repeated rows, and rows without an id,
+    have results of their own.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string"))
-    spark = docs.sparkSession
-    schema = StructType(docs.schema[:1]).simpleString()[len("struct<"):-1].replace(":", " ", 1) + ", " + _FOUND
-    found = [docs.mapInArrow(_find(spark.sparkContext.broadcast(a)), schema) for a in item_automata(items, window=window)]
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for one in found[1:]:
-        every = every.union(one)
-    words = F.array_sort(F.array_distinct(F.flatten(F.flatten(F.collect_list(
-        F.transform("hits", lambda h: F.sequence(h["begin"], h["end"] - 1)))))))
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.transform(words, lambda w: F.struct(w.alias("begin"), (w + 1).alias("end"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-
-
-def _mark(shared, at: int) -> object:
-    """Add the numbers of hit words to those in the last column."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = shared.value
-        for batch in batches:
-            marks = batch.column(batch.num_columns - 1).to_pylist()
-            for begin, _, data, offsets in pieces(batch.column(at)):
-                _, _, first, hit, pairs = automaton.hits(data, offsets)
-                for text in np.unique(pairs[:, 0]).tolist():
-                    own = np.flatnonzero(hit[first[text]:first[text + 1]])
-                    marks[begin + text] = np.union1d(marks[begin + text] or own, own).tolist()
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks, pa.list_(pa.int32()))], names=batch.schema.names)
-    return run
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs, earlier, last = _search_blocks(docs, "text", item_automata(items, window=window))
+    if earlier is None:
+        return _search(docs, last)
+    found = _search(docs.select("doc_id", _ROW, "text"), last).join(earlier, _ROW, "left")
+
+    def every(column: str) -> Column:
+        return F.when(F.col(f"earlier {column}").isNull(), F.col(column)).otherwise(F.concat(column, f"earlier {column}"))
+
+    return found.select("doc_id", "n_words", _joined_runs(every("hits")).alias("hits"), F.array_sort(F.array_distinct(every("items"))).alias("items"))
 
 
 def _cut(shared, at: int, most: int, marked: bool) -> object:
@@ -309,13 +331,13 @@ def remove_item_passages(docs: DataFrame, items: DataFrame, text: str = "text",
     words) is dropped.  Texts without a hit, null texts among them, stay as they are.
     All items are looked for in the original text before anything is cut.
     """
-    schema, at = docs.schema, docs.columns.index(text)
-    *others, last = [docs.sparkSession.sparkContext.broadcast(a) for a in item_automata(items, window=window)]
-    if others:
-        docs = docs.withColumn("hit words", F.lit(None).cast("array<int>"))
-    for shared in others:
-        docs = docs.mapInArrow(_mark(shared, at), docs.schema)
-    return docs.mapInArrow(_cut(last, at, most_coverage, bool(others)), schema)
+    schema, columns = docs.schema, docs.columns
+    docs, earlier, last = _search_blocks(docs, text, item_automata(items, window=window))
+    if earlier is not None:
+        words = F.flatten(F.transform("earlier hits", lambda run: F.sequence(run["begin"], run["end"] - 1)))
+        docs = docs.join(earlier, _ROW, "left").select(*columns, words.alias("hit words"))
+    shared = docs.sparkSession.sparkContext.broadcast(last)
+    return docs.mapInArrow(_cut(shared, columns.index(text), most_coverage, earlier is not None), schema)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

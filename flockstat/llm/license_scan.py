@@ -6,8 +6,9 @@ pairs of neighbouring words: twice the common pairs over the sum of both
 counts.  A template of which the text has too few pairs can't reach the
 threshold and isn't compared.  For the others a window starts at each pair
 that the template has, in all lengths that can reach the threshold (long ones
-in steps).  Where windows of two licences overlap, the better match counts, as
-many notices differ in a word only.
+in steps).  Of all windows over the threshold the best are taken first, and
+later ones only where no better one overlaps them, as many notices differ in a
+word only.
 """
 
 from __future__ import annotations
@@ -124,7 +125,9 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
     """Add ``licenses``, the sorted identifiers found in each text, and ``license_similarity``, the best match's coefficient.
 
     Null and empty texts, and texts without a match, have an empty list and
-    null.  Input columns of these names are replaced.
+    null.  Licences that match the same words equally well are all listed.
+    Every row has a result of its own.  Input columns of these names are
+    replaced.
     """
     known = [(name, template_pairs(t)) for name, texts in (templates or TEMPLATES).items() for t in texts]
     known = [(name, pairs) for name, pairs in known if pairs]
@@ -141,20 +144,28 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, list
         F.slice("words of text", 1, count), F.slice("words of text", 2, count), lambda a, b: F.concat(a, F.lit(" "), b))))
     found = found.withColumn("known pairs", F.array_intersect("words of text", every))
 
-    def best(t: Column) -> Column:
-        """The best window for a template: coefficient, first pair, end and licence."""
+    def matches(t: Column) -> Column:
+        """The best window from each pair that a template has: coefficient, first pair, end and licence."""
         def window(start: Column, length: Column) -> Column:
             pairs = F.array_distinct(F.slice("words of text", start, length))
             dice = 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))
             return F.struct(dice.alias("dice"), start.alias("begin"), (start + length).alias("end"), t["license"].alias("license"))
 
         places = F.filter(F.transform("words of text", lambda pair, at: F.when(F.array_contains(t["pairs"], pair), at + 1)), lambda at: at.isNotNull())
-        return F.array_max(F.transform(places, lambda at: F.array_max(F.transform(t["lengths"], lambda length: window(at, length)))))
+        best = F.transform(places, lambda at: F.array_max(F.transform(t["lengths"], lambda length: window(at, length))))
+        return F.filter(best, lambda m: m["dice"] >= least)
+
+    def take(taken: Column, m: Column) -> Column:
+        """Add a match unless a better one, or one of the same licence, overlaps it."""
+        def covers(other: Column) -> Column:
+            return (((other["dice"] > m["dice"]) | (other["license"] == m["license"]))
+                    & (other["begin"] < m["end"]) & (m["begin"] < other["end"]))
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(taken, F.array(m)))
 
     near = F.filter(candidates, lambda t: F.size(F.array_intersect(t["pairs"], F.col("known pairs"))) >= F.size(t["pairs"]) * ratio)
-    found = found.withColumn("license matches", F.when(F.size("known pairs") >= fewest, F.filter(F.transform(near, best), lambda m: m["dice"] >= least)))
-    found = found.withColumn("license matches", F.filter("license matches", lambda m: ~F.exists("license matches", lambda other: (
-        (other["dice"] > m["dice"]) & (other["begin"] < m["end"]) & (m["begin"] < other["end"])))))
+    found = found.withColumn("license matches", F.when(F.size("known pairs") >= fewest, F.sort_array(F.flatten(F.transform(near, matches)), asc=False)))
+    none = F.array().cast(found.schema["license matches"].dataType)
+    found = found.withColumn("license matches", F.when(F.size("license matches") > 0, F.aggregate("license matches", none, take)))
     return (found.withColumn("licenses", F.coalesce(F.array_sort(F.array_distinct(F.col("license matches.license"))), F.array().cast("array<string>")))
             .withColumn("license_similarity", F.array_max("license matches.dice")).drop("words of text", "known pairs", "license matches"))
 

@@ -4,8 +4,12 @@ Every record is a gzip member of its own.  Its gzip header carries the
 record's compressed length in the ``sl`` field that the WARC standard
 describes, so the reader unpacks a record's headers first, tests the pushed
 filters on them and, where the record isn't wanted or no payload is asked
-for, goes on to the next record without unpacking the rest.  Members without
-that field, as other tools write them, are unpacked to find their end.
+for, goes on to the next record without unpacking the rest.  Archives of other
+tools, with or without a member per record, are read as one stream.
+
+An archive that :class:`WarcWriter` wrote counts once a ``.committed`` list in
+its folder names it, so what a failed write left is never read; move the lists
+along with the archives.  All other archives of a folder are read.
 
 ``register(spark)`` makes the format known; then
 ``spark.read.format("warc").load(folder)`` gives one row per record, and
@@ -15,7 +19,10 @@ filters on ``record_type``, ``record_id``, ``target_uri``,
 
 from __future__ import annotations
 
+import gzip
+import io
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -41,6 +48,8 @@ COLUMNS = ("record_type string, record_id string, target_uri string, date string
 HEADERS = {"record_type": "warc-type", "record_id": "warc-record-id", "target_uri": "warc-target-uri",
            "payload_digest": "warc-payload-digest", "refers_to": "warc-refers-to"}
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Names of archives that the writer makes.
+OWN_ARCHIVE = re.compile(r"records-[0-9a-f]{32}\.warc\.gz")
 #: Bytes unpacked at first, and read at a time.
 HEAD_BYTES, READ_BYTES = 4096, 1 << 20
 
@@ -76,13 +85,49 @@ def _fields(lines: bytes) -> dict[str, str]:
             for name, value in pairs}
 
 
+def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> tuple:
+    payload, http = block, {}
+    if fields.get("content-type", "").startswith("application/http"):
+        lines, _, payload = block.partition(b"\r\n\r\n")
+        http = _fields(lines)
+    revisit = fields.get("warc-type") == "revisit"
+    return (*(fields.get(HEADERS[c]) for c in ("record_type", "record_id", "target_uri")), fields.get("warc-date"),
+            fields.get("warc-payload-digest"), fields.get("warc-refers-to"), int(http.get("content-length", len(payload))),
+            payload if with_payload and not revisit else None)
+
+
+def read_stream(stream, wanted, with_payload: bool) -> Iterator[tuple]:
+    """Rows of unpacked records that follow each other, of those whose headers pass ``wanted``."""
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        lines = [line]
+        while (line := stream.readline()).strip():
+            lines.append(line)
+        fields = _fields(b"".join(lines))
+        take, left, parts = wanted(fields), int(fields.get("content-length", 0)), []
+        while left:
+            part = stream.read(min(left, READ_BYTES))
+            if not part:
+                raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
+            left -= len(part)
+            if take:
+                parts.append(part)
+        if take:
+            yield _row(fields, b"".join(parts), with_payload)
+
+
 def read_records(file: pa.NativeFile, wanted, with_payload: bool) -> Iterator[tuple]:
-    """Rows of the records whose headers pass ``wanted``."""
+    """Rows of the records of an archive whose headers pass ``wanted``."""
     start, size = 0, file.size()
     while start < size:
         file.seek(start)
         data = file.read(HEAD_BYTES)
         length = struct.unpack_from("<I", data, 16)[0] if data[3:4] == b"\x04" and data[12:14] == b"sl" else 0
+        if not length:
+            file.seek(start)
+            yield from read_stream(gzip.GzipFile(fileobj=file) if data[:2] == b"\x1f\x8b" else io.BufferedReader(file), wanted, with_payload)
+            return
         unpacker = zlib.decompressobj(31)
         head = unpacker.decompress(data, HEAD_BYTES)
         while b"\r\n\r\n" not in head and not unpacker.eof:
@@ -94,26 +139,15 @@ def read_records(file: pa.NativeFile, wanted, with_payload: bool) -> Iterator[tu
         fields = _fields(lines)
         take = wanted(fields)
         parts = [block]
-        need_rest = (take and (with_payload or b"\r\n\r\n" not in block)) or not length
+        need_rest = take and (with_payload or b"\r\n\r\n" not in block)
         while need_rest and not unpacker.eof:
             more = unpacker.unconsumed_tail or file.read(READ_BYTES)
             if not more:
                 raise ValueError(f"a record that starts at byte {start} is cut off")
-            part = unpacker.decompress(more, READ_BYTES)
-            if take:
-                parts.append(part)
-        start = start + length if length else file.tell() - len(unpacker.unused_data)
-        if not take:
-            continue
-        block = b"".join(parts)[:int(fields.get("content-length", 0))]
-        payload, http = block, {}
-        if fields.get("content-type", "").startswith("application/http"):
-            lines, _, payload = block.partition(b"\r\n\r\n")
-            http = _fields(lines)
-        revisit = fields.get("warc-type") == "revisit"
-        yield (*(fields.get(HEADERS[c]) for c in ("record_type", "record_id", "target_uri")), fields.get("warc-date"),
-               fields.get("warc-payload-digest"), fields.get("warc-refers-to"), int(http.get("content-length", len(payload))),
-               payload if with_payload and not revisit else None)
+            parts.append(unpacker.decompress(more, READ_BYTES))
+        start += length
+        if take:
+            yield _row(fields, b"".join(parts)[:int(fields.get("content-length", 0))], with_payload)
 
 
 @dataclass
@@ -140,11 +174,9 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         files, root = fs.FileSystem.from_uri(self.folder)
         found = [i.path for i in files.get_file_info(fs.FileSelector(root)) if i.is_file]
-        lists = [p for p in found if p.endswith(".committed")]
-        if lists:
-            names = [name for p in lists for name in json.loads(files.open_input_stream(p).read())]
-            return [ArchiveFile(f"{root}/{name}") for name in sorted(names)]
-        return [ArchiveFile(p) for p in sorted(found) if p.endswith(".warc.gz")]
+        listed = {name for p in found if p.endswith(".committed") for name in json.loads(files.open_input_stream(p).read())}
+        archives = [p for p in found if p.endswith((".warc.gz", ".warc"))]
+        return [ArchiveFile(p) for p in sorted(archives) if (name := p.rpartition("/")[2]) in listed or not OWN_ARCHIVE.fullmatch(name)]
 
     def read(self, partition: ArchiveFile | None) -> Iterator[tuple]:
         if partition is None:
@@ -214,8 +246,9 @@ def page_records(pages: DataFrame, least_shared: int = LEAST_SHARED_BYTES) -> Da
     """WARC records of ``pages`` (``page_id``, ``url``, ``html``), in the columns of the source.
 
     Of equal payloads with ``least_shared`` bytes or more the one with the
-    largest ``page_id`` is stored and the others are revisits of it.  A null
-    html is an empty payload; a null url leaves the header out.
+    largest ``page_id`` is stored and the others are revisits of it; rows that
+    repeat this ``page_id`` are stored too.  A null html is an empty payload; a
+    null url leaves the header out.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select("page_id", F.col("url").cast("string").alias("target_uri"), payload.alias("payload"),

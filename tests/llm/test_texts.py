@@ -1,7 +1,9 @@
 """Training-text operators against plain Python versions.  All texts are made up for the tests."""
 
+import gzip
 import hashlib
 import os
+import random
 import re
 import textwrap
 import zlib
@@ -88,6 +90,26 @@ def test_items_in_several_blocks_are_cut_at_once(spark, monkeypatch):
     assert sorted(decontamination.remove_item_passages(rows, items).collect()) == whole
 
 
+def test_findings_do_not_depend_on_blocks(spark, monkeypatch):
+    text = [f"t{i}" for i in range(60)]
+    items = spark.createDataFrame([(i, " ".join(text[5 * i:5 * i + 12])) for i in range(6)] + [(9, "x y")], "item_id long, text string")
+    rows = [(1, " ".join(text)), (1, " ".join(text)), (1, "none x y"), (None, " ".join(text[3:20])), (None, "x y x y"), (None, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(map(str, decontamination.find_items(docs, items).collect()))
+    kept = sorted(map(str, decontamination.remove_item_passages(docs, items).collect()))
+    # Brute force: every word inside an occurrence of a ten-word window, or of a whole shorter item.
+    windows = {tuple(text[5 * i + k:5 * i + k + 10]) for i in range(6) for k in range(3)} | {("x", "y")}
+    hits = []
+    for _, t in rows:
+        w = (t or "").split()
+        hits.append(len({k for a in range(len(w)) for g in windows if tuple(w[a:a + len(g)]) == g for k in range(a, a + len(g))}))
+    assert sorted(sum(h.end - h.begin for h in r.hits) for r in decontamination.find_items(docs, items).collect()) == sorted(hits)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 3)
+    assert len(list(decontamination.item_automata(items))) > 2
+    assert sorted(map(str, decontamination.find_items(docs, items).collect())) == whole and len(whole) == len(rows)
+    assert sorted(map(str, decontamination.remove_item_passages(docs, items).collect())) == kept
+
+
 def test_repeated_passages(docs):
     found = {r.doc_id: r for r in passage_dedup.remove_repeated_passages(docs).collect()}
     assert len(found) == len(TEXTS)
@@ -158,6 +180,56 @@ def test_archives(spark, scratch):
     assert read.where("record_type = 'revisit'").count() == sum(r.record_type == "revisit" for r in found.values())
 
 
+def test_archives_of_other_tools(spark, scratch):
+    def record(i):
+        body = b"page %d " % i * 900
+        http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Type: application/http\r\nContent-Length: {len(http)}\r\n\r\n"
+        return head.encode() + http + b"\r\n\r\n"
+
+    warc.register(spark)
+    folder = f"{scratch}/mixed"
+    pages = spark.createDataFrame([(100, None, "own")], "page_id long, url string, html string")
+    warc.page_records(pages).write.format("warc").mode("append").save(f"file://{folder}")
+    files = {"one-member.warc.gz": gzip.compress(b"".join(map(record, range(5)))), "plain.warc": b"".join(map(record, range(5, 8))),
+             "members.warc.gz": b"".join(gzip.compress(record(i)) for i in range(8, 12)), f"records-{'0' * 32}.warc.gz": b"left by a failed write"}
+    for name, data in files.items():
+        with open(f"{folder}/{name}", "wb") as out:
+            out.write(data)
+    read = spark.read.format("warc").load(f"file://{folder}")
+    found = {r.record_id: r.payload for r in read.collect()}
+    assert found == {f"urn:{i}": b"page %d " % i * 900 for i in range(12)} | {"urn:page:100": b"own"}
+    assert read.where("record_id = 'urn:3'").count() == 1
+
+
+def test_licenses_equal_a_search_of_all_windows(spark):
+    templates = {"A": ["this work is under licence a four"], "A-SA": ["this work is under licence a share alike four"], "B": ["use of b is free"]}
+    made = random.Random(3)
+    bits = [t for ts in templates.values() for t in ts] + ["some other words", "this work", "is free", "licence a", "share alike four"]
+    texts = [" ".join(made.choices(bits, k=made.randrange(1, 5))) for _ in range(60)] + [None, "", "one"]
+
+    def search(text):
+        words = (text or "").split()
+        pairs, found = [f"{a} {b}" for a, b in zip(words, words[1:])], []
+        for name, (t,) in templates.items():
+            own = set(license_scan.template_pairs(t))
+            for a in range(len(pairs)):
+                for b in range(a + 1, min(len(pairs), a + 2 * len(own)) + 1):
+                    window = set(pairs[a:b])
+                    dice = 2 * len(window & own) / (len(window) + len(own))
+                    if dice >= 0.8:
+                        found.append((dice, a, b, name))
+        taken = []
+        for dice, a, b, name in sorted(found, reverse=True):
+            if not any(a < d and c < b and (other > dice or name == n) for other, c, d, n in taken):
+                taken.append((dice, a, b, name))
+        return sorted({name for *_, name in taken})
+
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [(r.text, r.licenses) for r in license_scan.scan_licenses(rows, templates=templates).collect()]
+    assert found == [(t, search(t)) for t in texts]
+
+
 def test_licenses(docs):
     found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(docs).collect()}
     assert {i: x for i, x in found.items() if x} == {9: ["MIT"]}
@@ -170,6 +242,8 @@ def test_licenses_inside_longer_texts(spark):
              "Copyright 2020 Jane Doe. Released under the MIT License.": ["MIT"],
              before + textwrap.fill(mit, 60) + after: ["MIT"], before + textwrap.fill(bsd, 70) + after: ["BSD-3-Clause"],
              before + "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License." + after: ["CC-BY-NC-4.0"],
+             "This work is licensed under a Creative Commons Attribution 4.0 License. " + before
+             + "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-4.0", "CC-BY-SA-4.0"],
              before + after: []}
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
     assert {r.text: r.licenses for r in license_scan.scan_licenses(rows).collect()} == texts
