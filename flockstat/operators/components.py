@@ -14,7 +14,9 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     Each round points both ends of every link at the smaller of their known
     minima and replaces links by shorter ones, so a chain of n nodes takes
     about log n rounds.  Only sums of a column reach the driver; each round
-    is written to the checkpoint folder, which cuts the lineage.
+    is written to the checkpoint folder, which cuts the lineage.  The minima
+    are stored before they are joined, so adaptive execution can split a node
+    with very many links.
     Null ends and links of a node to itself are ignored.
     """
     edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
@@ -24,10 +26,11 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         # Larger neighbours of a node are linked to its smallest neighbour.
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-        edges = (both.where("other > node").join(least, "node")
-                 .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
+        least = materialize(least, "least-neighbours")
+        edges = materialize(both.where("other > node").join(least, "node")
+                            .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct(), "links")
         # Smaller neighbours, and the node, are linked to the smallest of them.
-        least = edges.groupBy("high").agg(F.min("low").alias("least"))
+        least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")), "least-neighbours")
         joined = edges.join(least, "high")
         edges = materialize(joined.select(F.explode(F.array(
             F.struct(F.col("high"), F.col("least").alias("low")),

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flockstat.session import attempt_path, committed_attempt, list_children, scratch_path, write_marker
+from flockstat.session import attempt_path, committed_attempt, list_children, materialize, scratch_path, write_marker
 
 _DONE = "_COMPLETE"
 _DISTANCE = "node_id bigint, distance bigint"
@@ -50,6 +50,17 @@ def _offers(moved: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node_id")).agg(F.min(F.col("distance") + 1).alias("distance")))
 
 
+def _better_offers(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``offers`` below every distance in ``known``.
+
+    Known distances are first reduced to the nodes with an offer.  Few offers
+    are broadcast for that, so a round that changes little leaves all other
+    distances where they lie.
+    """
+    asked = known.join(offers.select("node_id"), "node_id", "left_semi").toDF("known", "best")
+    return offers.join(asked, (F.col("node_id") == F.col("known")) & (F.col("best") <= F.col("distance")), "left_anti")
+
+
 @dataclass
 class HopRun:
     """Where a run's rounds lie, from round 0 (the start distances) on."""
@@ -117,9 +128,8 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
         moved = read.parquet(paths[0]) if frontier is None else frontier
     edges = _written_edges(edges, state_dir)
     while max_rounds is None or len(paths) <= max_rounds:
-        known = read.parquet(*paths).toDF("known", "best")
-        offers = _offers(moved, edges)
-        better = offers.join(known, (F.col("node_id") == F.col("known")) & (F.col("best") <= F.col("distance")), "left_anti")
+        offers = materialize(_offers(moved, edges), "offers")
+        better = _better_offers(offers, read.parquet(*paths))
         path = attempt_path(f"{state_dir}/round={len(paths)}")
         moved, stats = _write_counting(better, path, _DISTANCE, changes=F.count(F.lit(1)))
         write_marker(spark, f"{path}/{_DONE}")
