@@ -7,6 +7,8 @@ redelivered copies never count twice.  Token jobs drop the stop words of scope
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from flockstat.operators.frequency import (
     by_frequency, count_occurrences, explode_values, heavy_hitters_by_scalar, top_k, top_k_per_group,
 )
 from flockstat.session import materialize
-from flockstat.sources.sinks import write_counts, write_sorted_counts
+from flockstat.sources.sinks import count_lines, sorted_count_lines, write_outputs
 from flockstat.sources.tables import read_posts, read_table
 
 
@@ -90,55 +92,76 @@ def post_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts
 
-def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every non-stop token, hashtags and mentions included."""
-    return count_occurrences(token_occurrences(spark, tables_dir))
+def _written(counts: DataFrame, output_dir: str | None, lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``counts``; with ``output_dir`` they are stored and their lines replace the output there."""
+    if output_dir is None:
+        return counts
+    counts = materialize(counts, "counts")
+    write_outputs({"": lines(counts)}, output_dir)
+    return counts
+
+
+def word_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Occurrences of every non-stop token, hashtags and mentions included.
+
+    With ``output_dir``, here and in the next two jobs, ``token<TAB>n`` lines
+    replace the output there.
+    """
+    return _written(count_occurrences(token_occurrences(spark, tables_dir)), output_dir, count_lines)
 
 
-def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hashtag_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Occurrences of every hashtag."""
-    return count_occurrences(tag_occurrences(spark, tables_dir, "hashtags"))
+    return _written(count_occurrences(tag_occurrences(spark, tables_dir, "hashtags")), output_dir, count_lines)
 
 
-def mention_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mention_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Occurrences of every mention."""
-    return count_occurrences(tag_occurrences(spark, tables_dir, "mentions"))
+    return _written(count_occurrences(tag_occurrences(spark, tables_dir, "mentions")), output_dir, count_lines)
+
 
+def words_by_frequency(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Non-stop tokens as (n, token), least frequent first.
 
-def words_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-stop tokens as (n, token), least frequent first."""
-    return by_frequency(word_counts(spark, tables_dir))
+    With ``output_dir``, here and in the next two jobs, ``n<TAB>token`` lines
+    in this order replace the output there.
+    """
+    return by_frequency(_written(word_counts(spark, tables_dir), output_dir, sorted_count_lines))
 
 
-def hashtags_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hashtags_by_frequency(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hashtags as (n, token), least frequent first."""
-    return by_frequency(hashtag_counts(spark, tables_dir))
+    return by_frequency(_written(hashtag_counts(spark, tables_dir), output_dir, sorted_count_lines))
 
 
-def mentions_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mentions_by_frequency(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mentions as (n, token), least frequent first."""
-    return by_frequency(mention_counts(spark, tables_dir))
+    return by_frequency(_written(mention_counts(spark, tables_dir), output_dir, sorted_count_lines))
 
 
-def token_frequency_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def token_frequency_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Word, hashtag and mention counts stacked, tagged by ``report``.
 
+    With ``output_dir`` it also writes the six outputs of ``write_token_reports``.
     """
-    return token_reports(read_posts(spark, tables_dir, ["text"]), read_table(spark, tables_dir, "stop_words"))
+    return _reported(token_reports(read_posts(spark, tables_dir, ["text"]), read_table(spark, tables_dir, "stop_words")), output_dir)
+
+
+def _reported(counts: DataFrame, output_dir: str | None) -> DataFrame:
+    if output_dir is not None:
+        counts = materialize(counts, "token-reports")
+        write_token_reports(counts, output_dir)
+    return counts
 
 
 def text_folder_token_reports(spark: SparkSession, folder: str, stop_words: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Word, hashtag and mention counts of a folder of text files with one post per line.
 
     Equal lines are separate posts.  ``stop_words`` has the columns ``word``
-    and ``scope``.  With ``output_dir``, also writes the six text outputs of
-    ``run_token_frequency_program`` there.
+    and ``scope``.  With ``output_dir`` it also writes the six outputs of
+    ``write_token_reports``.
     """
-    counts = token_reports(spark.read.text(folder).withColumnRenamed("value", "text"), stop_words)
-    if output_dir is not None:
-        counts = materialize(counts, "token-reports")
-        write_token_reports(counts, output_dir)
-    return counts
+    return _reported(token_reports(spark.read.text(folder).withColumnRenamed("value", "text"), stop_words), output_dir)
 
 
 def token_reports(posts: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -282,21 +305,16 @@ def top_mentioned_accounts(spark: SparkSession, tables_dir: str, k: int = 100) -
 
 # ---------------------------------------------------------------- programs
 
-def run_token_frequency_program(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
-    """The whole token-count program: six text outputs below ``output_dir``.
+def write_token_reports(counts: DataFrame, output_dir: str) -> str:
+    """Replace the six text outputs below ``output_dir`` by those of ``(report, token, n)`` rows.
 
     ``words``, ``hashtags`` and ``mentions`` hold ``token<TAB>n`` lines;
     ``words_sorted``, ``hashtags_sorted`` and ``mentions_sorted`` hold
-    ``n<TAB>token`` lines, n ascending then token.  ``output_dir`` must not
-    hold these outputs yet (existing data is never replaced); the counts are computed once (one scan of the feed) and
-    reused by the sorted outputs.  Any failed stage raises and fails the run.
+    ``n<TAB>token`` lines, n ascending then token.  All six change together;
+    if one fails, the run fails and readers keep the earlier six.
     """
-    write_token_reports(materialize(token_frequency_reports(spark, tables_dir), "token-reports"), output_dir)
-
-
-def write_token_reports(counts: DataFrame, output_dir: str) -> None:
-    """Write ``(report, token, n)`` rows as the six text outputs."""
+    outputs = {}
     for report in ("words", "hashtags", "mentions"):
         part = counts.where(F.col("report") == report).select("token", "n")
-        write_counts(part, f"{output_dir}/{report}")
-        write_sorted_counts(part, f"{output_dir}/{report}_sorted")
+        outputs |= {report: count_lines(part), f"{report}_sorted": sorted_count_lines(part)}
+    return write_outputs(outputs, output_dir)

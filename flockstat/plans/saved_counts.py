@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flockstat.plans.posts import word_counts
 from flockstat.sources import lines as L
+from flockstat.sources.sinks import key_value_lines, write_outputs
 from flockstat.sources.tables import read_table
 
 
@@ -15,10 +16,16 @@ def load_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.load_saved_counts(read_table(spark, tables_dir, "count_lines"))
 
 
-def sort_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Saved count lines ranked by count, least first (then token, file, line)."""
-    return (load_saved_counts(spark, tables_dir).select("n", "token", "file_name", "line_no")
-            .orderBy("n", "token", "file_name", "line_no"))
+def sort_saved_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Saved count lines ranked by count, least first (then token, file, line).
+
+    With ``output_dir``, ``n<TAB>token`` lines in this order replace the output there.
+    """
+    ranked = (load_saved_counts(spark, tables_dir).select("n", "token", "file_name", "line_no")
+              .orderBy("n", "token", "file_name", "line_no"))
+    if output_dir is not None:
+        write_outputs({"": key_value_lines(ranked, ["n", "token"])}, output_dir)
+    return ranked
 
 
 def merge_saved_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,13 +49,6 @@ def update_counts_with_new_posts(spark: SparkSession, tables_dir: str) -> DataFr
     return add_counts(merge_saved_counts(spark, tables_dir), word_counts(spark, tables_dir))
 
 
-def write_sorted_saved_counts(spark: SparkSession, tables_dir: str, output_dir: str) -> None:
-    """Re-run the sort stage: ``n<TAB>token`` lines, least count first."""
-    from flockstat.sources.sinks import write_key_values
-
-    write_key_values(sort_saved_counts(spark, tables_dir), ["n", "token"], output_dir)
-
-
 def upsert_totals(spark: SparkSession, totals_path: str, counts: DataFrame) -> DataFrame:
     """Write ``counts`` as the new version of a totals table keyed by token.
 

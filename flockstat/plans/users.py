@@ -55,12 +55,12 @@ def follower_kmeans(spark: SparkSession, tables_dir: str, k: int = 10, max_iter:
     """
     on_round = None
     if output_dir is not None:
-        from flockstat.sources.sinks import write_key_values
+        from flockstat.sources.sinks import key_value_lines
 
         def on_round(_key, rnd):
             rows = [(i + 1, c) for i, (c, n) in enumerate(zip(rnd.centroids, rnd.sizes)) if n > 0]
             df = spark.createDataFrame(rows, "cluster_id int, centroid double")
-            write_key_values(df.coalesce(1), ["cluster_id", "centroid"], f"{output_dir}/round={rnd.iteration}")
+            key_value_lines(df.coalesce(1), ["cluster_id", "centroid"]).write.text(f"{output_dir}/round={rnd.iteration}")
     res = _fit(spark, tables_dir, k=k, max_iter=max_iter, tol=tol, on_round=on_round)
     return km.centroid_rows(spark, res.centroids, res.sizes)
 

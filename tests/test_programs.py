@@ -5,7 +5,10 @@ import os
 
 import pytest
 
-from flockstat.plans import feed, graph, posts, saved_counts, users
+from pyspark.sql import functions as F
+
+from flockstat.plans import cooccurrence, feed, graph, posts, saved_counts, users
+from flockstat.sources import sinks
 
 
 def _lines(folder):
@@ -18,10 +21,8 @@ def _lines(folder):
 
 def test_token_program_writes_six_outputs(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
-    out = f"{scratch}/tokens"
-    posts.run_token_frequency_program(spark, tables, out)
-    with pytest.raises(Exception):
-        posts.run_token_frequency_program(spark, tables, out)  # never replaces existing output
+    posts.token_frequency_reports(spark, tables, f"{scratch}/tokens")
+    out = sinks.latest_output(spark, f"{scratch}/tokens")
     words = dict(ln.split("\t") for ln in _lines(f"{out}/words"))
     assert {k: int(v) for k, v in words.items()} == {r.token: r.n for r in posts.word_counts(spark, tables).collect()}
     ranked = [ln.split("\t") for ln in _lines(f"{out}/hashtags_sorted")]
@@ -30,6 +31,46 @@ def test_token_program_writes_six_outputs(spark, data_root, scratch):
     assert os.path.isdir(f"{out}/mentions") and os.path.isdir(f"{out}/mentions_sorted")
 
 
+def test_second_run_replaces_all_outputs(spark, scratch):
+    old, new = (spark.createDataFrame([(r, w, 1) for r in ("words", "hashtags", "mentions")], "report string, token string, n long") for w in ("old", "new"))
+    posts.write_token_reports(old, scratch)
+    first = sinks.latest_output(spark, scratch)
+    failing = new.withColumn("token", F.when(F.col("report") == "mentions", F.raise_error(F.lit("stopped"))).otherwise(F.col("token")))
+    with pytest.raises(Exception, match="stopped"):
+        posts.write_token_reports(failing, scratch)
+    assert sinks.latest_output(spark, scratch) == first
+    assert [r.value for r in sinks.read_output(spark, scratch, "words").collect()] == ["old\t1"]
+    posts.write_token_reports(new, scratch)
+    for name in ("words", "hashtags", "mentions"):
+        assert [r.value for r in sinks.read_output(spark, scratch, name).collect()] == ["new\t1"]
+        assert [r.value for r in sinks.read_output(spark, scratch, f"{name}_sorted").collect()] == ["1\tnew"]
+
+
+@pytest.mark.parametrize("job, ranked", [(posts.word_counts, False), (posts.hashtag_counts, False), (posts.mention_counts, False), (posts.words_by_frequency, True),
+                                         (posts.hashtags_by_frequency, True), (posts.mentions_by_frequency, True), (saved_counts.sort_saved_counts, True)],
+                         ids=lambda x: getattr(x, "__name__", ""))
+def test_single_jobs_write_their_lines_again(spark, data_root, scratch, job, ranked):
+    for size in ("odd", "sf0.001"):
+        rows = job(spark, f"{data_root}/{size}", f"{scratch}/lines").collect()
+        lines = _lines(sinks.latest_output(spark, f"{scratch}/lines"))
+        want = [f"{r.n}\t{r.token}" if ranked else f"{r.token}\t{r.n}" for r in rows]
+        assert lines == want if ranked else sorted(lines) == sorted(want)
+
+
+def test_cooccurrence_of_text_files(spark, scratch):
+    os.makedirs(f"{scratch}/texts")
+    for name, text in (("a.txt", "cat dog\nthe cat\n\n"), ("b.txt", "cat dog\nowl\n")):
+        with open(f"{scratch}/texts/{name}", "w") as out:
+            out.write(text)
+    stops = spark.createDataFrame([("the", "all")], "word string, scope string")
+    for _ in range(2):
+        rows = cooccurrence.text_folder_cooccurrence_reports(spark, f"{scratch}/texts", stops, f"{scratch}/reports").collect()
+    assert [tuple(r) for r in rows] == [("cat", "*", 2.0), ("cat", "dog", 1.0), ("dog", "*", 2.0), ("dog", "cat", 1.0), ("owl", "*", 0.0)]
+    read = lambda name: sorted(r.value for r in sinks.read_output(spark, f"{scratch}/reports", name).collect())
+    assert read("pairs") == ["cat,*\t2.0", "cat,dog\t1.0", "dog,*\t2.0", "dog,cat\t1.0", "owl,*\t0.0"]
+    assert read("stripes") == ["cat\tdog,1.0;", "dog\tcat,1.0;", "owl\t"]
+
+
 def test_totals_upsert_rerun_is_stable(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
     path = f"{scratch}/totals"

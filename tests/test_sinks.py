@@ -21,11 +21,9 @@ def _read_lines(folder):
 
 def test_counts_round_trip(spark, scratch):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)], "token string, n long")
-    sinks.write_sorted_counts(counts, f"{scratch}/sorted")
-    flat = [ln for part in _read_lines(f"{scratch}/sorted") for ln in part]
+    flat = [ln for part in _read_lines(sinks.write_sorted_counts(counts, f"{scratch}/sorted")) for ln in part]
     assert flat == ["1\tc", "2\ta", "2\tb"]
-    sinks.write_counts(counts, f"{scratch}/counts")
-    back = L.load_saved_counts(L.read_lines(spark, f"{scratch}/counts"))
+    back = L.load_saved_counts(L.read_lines(spark, sinks.write_counts(counts, f"{scratch}/counts")))
     assert sorted((r.token, r.n) for r in back.collect()) == [("a", 2), ("b", 2), ("c", 1)]
 
 
@@ -52,8 +50,7 @@ def test_graph_round_trip(spark, scratch):
 def test_pair_report_files(spark, scratch):
     lists = spark.createDataFrame([(1, ["cat", "#a", "dog"]), (2, ["dog", "cat"]), (3, ["owl"])],
                                   "tweet_id long, tokens array<string>")
-    sinks.write_pair_report(co.pair_report(co.pair_sums(lists)), f"{scratch}/pairs", files=2)
-    parts = [p for p in _read_lines(f"{scratch}/pairs") if p]
+    parts = [p for p in _read_lines(sinks.write_pair_report(co.pair_report(co.pair_sums(lists)), f"{scratch}/pairs", files=2)) if p]
     assert 1 <= len(parts) <= 2
     seen_words = set()
     for part in parts:
@@ -70,7 +67,6 @@ def test_pair_report_files(spark, scratch):
 def test_stripe_text(spark, scratch):
     stripes = spark.createDataFrame([("cat", {"dog": 0.5, "#a": 0.5}), ("owl", {})],
                                     "word string, stripe map<string,double>")
-    sinks.write_stripes(stripes, f"{scratch}/s")
-    flat = sorted(ln for part in _read_lines(f"{scratch}/s") for ln in part)
+    flat = sorted(ln for part in _read_lines(sinks.write_stripes(stripes, f"{scratch}/s")) for ln in part)
     assert flat == ["cat\t#a,0.5;dog,0.5;", "owl\t"]
     assert stripes.select(F.lit(1)).count() == 2
