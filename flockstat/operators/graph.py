@@ -37,28 +37,28 @@ def relax_once(dist: DataFrame, edges: DataFrame) -> DataFrame:
     ``(node_id, distance, changed)`` for every node that has a distance after
     the round; ``changed`` marks a new or strictly lower distance.
     """
-    offers = _offers(dist, edges).withColumnRenamed("distance", "offer")
-    both = dist.withColumnRenamed("distance", "old").join(offers, "node_id", "full_outer")
+    offered = offers(dist, edges).withColumnRenamed("distance", "offer")
+    both = dist.withColumnRenamed("distance", "old").join(offered, "node_id", "full_outer")
     new = F.least("old", "offer")
     return both.select("node_id", new.alias("distance"),
                        (F.col("old").isNull() | (F.col("offer") < F.col("old"))).alias("changed"))
 
 
-def _offers(moved: DataFrame, edges: DataFrame) -> DataFrame:
+def offers(moved: DataFrame, edges: DataFrame) -> DataFrame:
     """The least distance that ``moved`` nodes offer to each node they point to."""
     return (moved.join(edges, moved.node_id == edges.src)
             .groupBy(F.col("dst").alias("node_id")).agg(F.min(F.col("distance") + 1).alias("distance")))
 
 
-def _better_offers(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``offers`` below every distance in ``known``.
+def better_offers(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``offered`` distances below every distance in ``known``.
 
     Known distances are first reduced to the nodes with an offer.  Few offers
     are broadcast for that, so a round that changes little leaves all other
     distances where they lie.
     """
-    asked = known.join(offers.select("node_id"), "node_id", "left_semi").toDF("known", "best")
-    return offers.join(asked, (F.col("node_id") == F.col("known")) & (F.col("best") <= F.col("distance")), "left_anti")
+    asked = known.join(offered.select("node_id"), "node_id", "left_semi").toDF("known", "best")
+    return offered.join(asked, (F.col("node_id") == F.col("known")) & (F.col("best") <= F.col("distance")), "left_anti")
 
 
 @dataclass
@@ -99,7 +99,7 @@ def _written_edges(edges: DataFrame, state_dir: str) -> DataFrame:
 def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
                   state_dir: str | None = None, max_rounds: int | None = None,
                   on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
-                  frontier: DataFrame | None = None) -> HopRun:
+                  known: DataFrame | None = None) -> HopRun:
     """Relax distances from ``starts`` until a round changes nothing.
 
     ``starts``: ``(node_id, distance)`` start distances (several sources and
@@ -109,10 +109,10 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
     nothing is recorded too.  If ``state_dir`` already holds complete rounds
     the run resumes after the last one; ``max_rounds`` stops early (an
     interrupted run, for instance).  ``on_round(r, dist, changed)`` is called
-    for each round computed in this call.  ``frontier`` restricts the first
-    round to the given ``(node_id, distance)`` rows (already part of
-    ``starts``), which is how an incremental update after new edges
-    propagates only what changed.
+    for each round computed in this call.  ``known`` holds ``(node_id,
+    distance)`` of an earlier run, which only lower distances replace: after
+    new edges, a run that starts from the nodes they improve writes just what
+    changes.
     """
     state_dir = state_dir or scratch_path(spark, "hops")
     read = spark.read.schema(_DISTANCE)
@@ -125,11 +125,12 @@ def hop_distances(spark: SparkSession, edges: DataFrame, starts: DataFrame,
         paths = [attempt_path(f"{state_dir}/round=0")]
         starts.select("node_id", F.col("distance").cast("bigint")).write.parquet(paths[0])
         write_marker(spark, f"{paths[0]}/{_DONE}")
-        moved = read.parquet(paths[0]) if frontier is None else frontier
+        moved = read.parquet(paths[0])
     edges = _written_edges(edges, state_dir)
     while max_rounds is None or len(paths) <= max_rounds:
-        offers = materialize(_offers(moved, edges), "offers")
-        better = _better_offers(offers, read.parquet(*paths))
+        offered = materialize(offers(moved, edges), "offers")
+        before = read.parquet(*paths)
+        better = better_offers(offered, before if known is None else before.union(known.select("node_id", "distance")))
         path = attempt_path(f"{state_dir}/round={len(paths)}")
         moved, stats = _write_counting(better, path, _DISTANCE, changes=F.count(F.lit(1)))
         write_marker(spark, f"{path}/{_DONE}")

@@ -39,3 +39,13 @@ SELECT user_id, n AS neighbors, coalesce(triangles, 0) AS triangles,
        CASE WHEN n > 1 THEN coalesce(triangles, 0) / (n * (n - 1) / 2) END AS clustering
 FROM (SELECT user_id, count(*) AS n FROM near GROUP BY 1) LEFT JOIN closed USING (user_id)
 """
+
+STREAMING_ACCOUNT_SESSIONS_SQL = "WITH " + POSTS_CTE + r""",
+marked AS (
+  SELECT user_id, created_at, CASE WHEN created_at - lag(created_at) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+  FROM posts WINDOW w AS (PARTITION BY user_id ORDER BY created_at)
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS number FROM marked)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS posts
+FROM numbered GROUP BY user_id, number
+"""

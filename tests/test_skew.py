@@ -39,7 +39,7 @@ def test_pairs_of_a_hot_word_are_split(spark, small_limits):
 def test_small_rounds_do_not_shuffle_known_distances(spark):
     known = materialize(spark.range(50_000).selectExpr("id as node_id", "id % 7 as distance"), "known")
     offers = materialize(spark.createDataFrame([(3, 9), (4, 1), (60_000, 5)], "node_id long, distance long"), "offers")
-    better = graph._better_offers(offers, known)
+    better = graph.better_offers(offers, known)
     assert sorted(map(tuple, better.collect())) == [(4, 1), (60_000, 5)]
     plan = _plan_that_ran(better).split("== Initial Plan ==")[0]
     assert not re.search(r"Exchange hashpartitioning", plan)
