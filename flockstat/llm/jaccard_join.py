@@ -12,9 +12,11 @@ of each document's shingles, rarest first, is long enough to show:
    prefix is made longer by k - 1 and k common prefix shingles are asked for
    before a pair is compared in full.
 3. Documents that share a prefix shingle meet in the group of that shingle's
-   best connected document.  A group is compared in blocks of bounded size,
-   and only links that join two classes are returned, so a thousand copies
-   give a thousand rows and not half a million.
+   best connected document, its leader.  Documents of a large group are
+   compared with the leader first.  After that only pairs with a document that
+   isn't linked with it are left; they are compared in blocks of bounded size,
+   and only links that join two classes are returned.  So twice as many copies
+   take about twice the work.
 
 Texts with equal shingle sets are compared once.
 """
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockstat.llm.bytewords import NON_BLANK, gram_hashes, hash_spans, mix, pieces, spans
@@ -210,15 +212,36 @@ def _groups(prefixes: DataFrame) -> DataFrame:
     return lists.join(leaders, "shingle").select("leader", "doc_id").distinct()
 
 
-def _cells(groups: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Deal large groups into blocks, and give each pair of blocks its documents."""
-    sized = groups.join(prefixes.select("doc_id", "n"), "doc_id")
-    blocks = sized.groupBy("leader").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"), F.count("*").alias("members"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (groups.join(blocks.where("members > 1"), "leader").withColumn("block", block)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("leader", "doc_id", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+def _link_to_leaders(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """``(leader, doc_id, linked)``: which documents of large groups are linked with their leader directly."""
+    held = sets.join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    leaders = held.join(groups.select(F.col("leader").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    leaders = materialize(leaders.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("of leader")), "leader-sets")
+    common = F.size(F.array_intersect("shingles", "of leader"))
+    linked = 100 * common >= similarity * (F.size("shingles") + F.size("of leader") - common)
+    return materialize(groups.join(held, "doc_id").join(leaders, "leader").select("leader", "doc_id", linked.alias("linked")), "leader-links")
+
+
+def _sizes(groups: DataFrame) -> DataFrame:
+    """Per leader the blocks that its documents need, apart for those linked with it and the others."""
+    def blocks(which: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(which) / BLOCK_DOCUMENTS), F.ceil(F.sum(F.when(which, F.col("n")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    return groups.groupBy("leader").agg(blocks(~F.col("linked")).alias("others"), blocks(F.col("linked")).alias("own"), F.count("*").alias("members"))
+
+
+def _cells(groups: DataFrame) -> DataFrame:
+    """Deal groups (leader, doc_id, n, linked) into blocks, and give each pair of blocks its documents.
+
+    Two documents that are both linked with the leader are in one class
+    already, so only pairs of blocks with other documents are needed.  A group
+    of copies of one text, however large, needs none.
+    """
+    sizes = materialize(_sizes(groups).where("members > 1 and others > 0"), "group-sizes")
+    part = F.pmod(F.xxhash64("doc_id"), F.when(F.col("linked"), F.col("own")).otherwise(F.col("others"))).cast("int")
+    block = F.when(F.col("linked"), F.col("others") + part).otherwise(part)
+    last = F.when(F.col("linked"), F.col("others") - 1).otherwise(F.col("others") + F.col("own") - 1)
+    return (groups.join(sizes, "leader").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+            .select("leader", "doc_id", "linked", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
 
 
 def _link_cell(similarity: int):
@@ -240,6 +263,8 @@ def _link_cell(similarity: int):
         names, shingles = np.unique(shingles, return_inverse=True)
         heads = np.searchsorted(names, heads)
         sizes, labels, links = np.diff(first), np.arange(len(ids)), []
+        linked = np.flatnonzero(table.column("linked").to_numpy())
+        labels[linked] = linked[:1]
         mark = np.zeros(len(names), dtype=np.int64)
         for x in range(len(ids) - 1):
             other = labels[x + 1:] != labels[x]
@@ -289,10 +314,14 @@ def similar_classes(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: int
     classes = sets.select("digest", "doc_id").join(copies, "digest").select("doc_id", "same_as")
     distinct = sets.join(copies.withColumnRenamed("same_as", "doc_id"), ["digest", "doc_id"]).dropDuplicates(["doc_id", "digest"]).select("doc_id", "shingles")
     prefixes = materialize(_prefixes(distinct, similarity), "shingle-prefixes")
-    cells = _cells(_groups(prefixes), prefixes)
+    groups = materialize(_groups(prefixes).join(prefixes.select("doc_id", "n"), "doc_id"), "shingle-groups")
+    large = groups.withColumn("linked", F.lit(False))
+    large = materialize(_sizes(large).where("others > 1").select("leader"), "large-groups")
+    direct = _link_to_leaders(groups.join(large, "leader", "left_semi").select("leader", "doc_id"), distinct, similarity)
+    cells = _cells(groups.join(direct, ["leader", "doc_id"], "left").fillna(False, ["linked"]))
     links = (cells.join(prefixes.select("doc_id", "needed", "prefix"), "doc_id").join(distinct, "doc_id")
              .groupBy("leader", "one", "two").applyInArrow(_link_cell(similarity), "a long, b long"))
-    links = links.union(classes.where("doc_id <> same_as"))
+    links = links.union(direct.where("linked and leader <> doc_id").select("leader", "doc_id")).union(classes.where("doc_id <> same_as"))
     components = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
     return (counted.join(components, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,9 +11,16 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn_from: Column) -> DataFrame:
+#: Bytes of text in a sample that models are fitted to on one machine.
+SAMPLE_BYTES = 32_000_000
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, learn_from: Column, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
     """``text`` and ``label`` of up to ``rows`` documents, half of either label where there are enough.
 
+    Of these, whole texts are taken in an order that doesn't depend on them,
+    up to ``most_bytes`` in all, so memory doesn't follow their length.
+
     ``learn_from`` says which rows of ``labels`` may be used.  The sample is
     the same in every run.  Only its ids are sent to all tasks.
     """
@@ -21,5 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     order = F.xxhash64("doc_id")
     halves = [usable.where(F.col("label") == value).orderBy(order, "doc_id").limit(rows // 2) for value in (0, 1)]
     chosen = halves[0].union(halves[1])
-    return (docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-            .join(F.broadcast(chosen), "doc_id").orderBy(order, "doc_id").select("text", "label"))
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    # At most ``rows`` documents, so one task can add up their lengths.
+    so_far = F.sum(F.octet_length("text").cast("long")).over(Window.orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    return texts.withColumn("bytes so far", so_far).where(F.col("bytes so far") <= most_bytes).orderBy(order, "doc_id").select("text", "label")

@@ -179,7 +179,7 @@ def _log_odds(places: np.ndarray, times: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity(texts: pa.ChunkedArray, labels: np.ndarray, rounds: int = 4, steps: int = 120) -> ToxicityNetwork:
-    """Fit a network to texts and their labels (0 or 1) in bounded memory.
+    """Fit a network to texts and their labels (0 or 1).  Memory is some twenty times the length of the texts.
 
     Without examples of both labels the network stays as it began and its output is near the one label given.
     """

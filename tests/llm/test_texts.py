@@ -69,6 +69,36 @@ def test_near_copies(docs):
     assert jaccard_join.similar_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [4, 7])
+def test_large_groups_of_near_copies(spark, monkeypatch, block):
+    """Classes equal brute force, and copies of one text are never paired with each other in blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+    dealt = []
+    monkeypatch.setattr(jaccard_join, "_cells", lambda groups, cells=jaccard_join._cells: dealt.append(cells(groups)) or dealt[-1])
+
+    def near(n, drift):
+        """Copies with one word changed each; with ``drift`` every copy changes one more word than the last."""
+        base, made = [f"b{k}" for k in range(120)], []
+        for i in range(n):
+            own = list(base)
+            for k in range(i + 1 if drift else 1):
+                own[(7 * k if drift else 3 * i) % 120] = f"c{k if drift else i}"
+            made.append(" ".join(own))
+        return made
+
+    for texts in (near(24, False), near(15, True) + near(20, False) + PROSE):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+        least = list(range(len(texts)))
+        for _ in texts:
+            for a in range(len(texts)):
+                for b in range(len(texts)):
+                    if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                        least[a] = min(least[a], least[b])
+        assert {r.doc_id: r.component_id for r in jaccard_join.similar_classes(docs).collect()} == dict(enumerate(least))
+    assert dealt[0].count() == 0
+
+
 def test_item_passages(spark, docs):
     items = spark.createDataFrame([(1, ITEM), (2, None), (3, "x y"), (3, "x y")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_items(docs, items).collect()}
