@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from flockstat.plans import graph, posts, spread, users
+from flockstat.sources.sinks import read_output
 from flockstat.sources.tables import read_posts
 
 
@@ -137,4 +138,4 @@ def test_text_folder(spark, scratch):
     assert {tuple(r) for r in found.collect()} == {
         ("words", "cat", 3), ("words", "#Go", 2), ("words", "@bob", 2), ("words", "x#y", 1),
         ("hashtags", "#Go", 2), ("hashtags", "#y", 1), ("mentions", "@bob", 2)}
-    assert [r.value for r in spark.read.text(f"{scratch}/out/hashtags_sorted").collect()] == ["1\t#y", "2\t#Go"]
+    assert [r.value for r in read_output(spark, f"{scratch}/out", "hashtags_sorted").collect()] == ["1\t#y", "2\t#Go"]
