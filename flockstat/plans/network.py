@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flockstat.operators.communities import communities
 from flockstat.operators.network import core_numbers, reachable_pairs, triangle_counts, undirected, weighted_distances
 from flockstat.plans.follows import spread_edges
 from flockstat.plans.posts import mention_graph_edges
@@ -36,6 +37,12 @@ def follow_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return core_numbers(_contacts(spark, tables_dir)).select(F.col("node").alias("user_id"), F.col("core").cast("int").alias("core"))
 
 
+def follow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The community of each account: a group with many follows inside and few to the rest, named by its least id."""
+    found, _ = communities(_contacts(spark, tables_dir))
+    return found.select(F.col("node").alias("user_id"), F.col("community").alias("community_id"))
+
+
 def closest_accounts_by_mentions(spark: SparkSession, tables_dir: str, source: int | None = None) -> DataFrame:
     """Distances over chains of mentions, in which an edge is the shorter the more two accounts mention each other.
 

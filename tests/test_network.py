@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from flockstat.operators.communities import communities
 from flockstat.operators.network import core_numbers, reachable_pairs, weighted_distances
 from flockstat.plans import network
 from flockstat.plans.posts import mention_graph_edges
@@ -113,3 +114,63 @@ def test_weighted_distances(spark, width):
     found = dict(weighted_distances(spark.createDataFrame(edges, "src long, dst long, length double"), 3, width).collect())
     want = _nearest(edges, 3)
     assert found.keys() == want.keys() and all(math.isclose(found[n], d) for n, d in want.items())
+
+
+def _modularity(pairs, placed):
+    inside, ends = defaultdict(int), defaultdict(int)
+    for a, b in pairs:
+        ends[placed[a]] += 1
+        ends[placed[b]] += 1
+        inside[placed[a]] += placed[a] == placed[b]
+    return sum(inside[c] / len(pairs) - (n / (2 * len(pairs))) ** 2 for c, n in ends.items())
+
+
+def _one_by_one(pairs):
+    """Accounts move in ascending id to the neighbour's community that raises modularity most, until none moves."""
+    near = defaultdict(list)
+    for a, b in pairs:
+        near[a].append(b)
+        near[b].append(a)
+    placed, total, moved = {n: n for n in near}, {n: len(near[n]) for n in near}, True
+    while moved:
+        moved = False
+        for node in sorted(near):
+            total[placed[node]] -= len(near[node])
+            links = defaultdict(int, {placed[node]: 0})
+            for other in near[node]:
+                links[placed[other]] += 1
+            score = {c: n - len(near[node]) * total[c] / (2 * len(pairs)) for c, n in links.items()}
+            best = min(score, key=lambda c: (-score[c], c))
+            if score[best] > score[placed[node]] + 1e-12:
+                placed[node], moved = best, True
+            total[placed[node]] += len(near[node])
+    return placed
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_follow_communities(spark, data_root, size):
+    tables = f"{data_root}/{size}"
+    follows = spark.read.parquet(f"{tables}/follows.parquet").where("follower_id <> followee_id").collect()
+    pairs = {(min(r.followee_id, r.follower_id), max(r.followee_id, r.follower_id)) for r in follows}
+    rows = network.follow_communities(spark, tables).collect()
+    found = {r.user_id: r.community_id for r in rows}
+    assert len(rows) == len(found) and found.keys() == {n for p in pairs for n in p}
+    assert all(c <= n and found[c] == c for n, c in found.items())
+    assert _modularity(pairs, found) >= 0.95 * _modularity(pairs, _one_by_one(pairs))
+
+
+def test_communities_of_cliques_in_a_ring(spark):
+    cliques = [(10 * c + a, 10 * c + b) for c in range(6) for a in range(5) for b in range(a + 1, 5)]
+    ring = [(10 * c + 4, 10 * ((c + 1) % 6)) for c in range(6)]
+    pairs = [(min(p), max(p)) for p in cliques + ring]
+    found, levels = communities(spark.createDataFrame(pairs, "low long, high long"))
+    found = dict(found.collect())
+    assert found == {n: n // 10 * 10 for p in pairs for n in p}
+    assert levels == sorted(levels) and math.isclose(levels[-1], _modularity(pairs, found))
+
+
+def test_communities_of_a_star_and_of_nothing(spark):
+    star = spark.createDataFrame([(0, n) for n in range(1, 30)], "low long, high long")
+    assert set(dict(communities(star)[0].collect()).values()) == {0}
+    rows, levels = communities(star.limit(0))
+    assert rows.collect() == [] and levels == []
