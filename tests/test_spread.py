@@ -62,8 +62,7 @@ def test_recommendations(spark, tables):
     assert {tuple(r) for r in spread.follow_recommendations(spark, tables).collect()} == want
 
 
-def test_influence(spark, data_root):
-    tables = f"{data_root}/sf0.001"
+def test_influence(spark, tables):
     follows = _follows(spark, tables)
     ids = sorted({u for e in follows for u in e})
     at, moves = {u: i for i, u in enumerate(ids)}, np.zeros((len(ids), len(ids)))
@@ -74,7 +73,12 @@ def test_influence(spark, data_root):
     want = np.linalg.solve(np.eye(len(ids)) - 0.85 * moves, np.full(len(ids), 0.15 / len(ids)))
     found = {r.user_id: r.influence for r in spread.account_influence(spark, tables).collect()}
     assert sorted(found) == ids
-    assert max(abs(found[u] / want[at[u]] - 1) for u in ids) < 0.01
+    assert max(abs(found[u] / want[at[u]] - 1) for u in ids) < 0.001
+
+
+def test_influence_without_follows(spark, data_root, scratch):
+    spark.read.parquet(f"{data_root}/odd/follows.parquet").where("follower_id = followee_id").write.parquet(f"{scratch}/follows.parquet")
+    assert spread.account_influence(spark, scratch).collect() == []
 
 
 def _spread(tweets, follows):
