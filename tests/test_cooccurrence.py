@@ -1,9 +1,12 @@
 """Co-occurrence on hand-built posts: counts, marginals, stripes, invariants."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from flockstat.functions.text import clean_text, extract_hashtags, split_tokens, without_stop_words
 from flockstat.operators import cooccurrence as co
+from flockstat.session import materialize
 
 STOPS = "rt the com @ b don t 7 q and of is #".split()
 
@@ -69,3 +72,20 @@ def test_long_posts_in_blocks_give_the_same_sums(spark):
     blocks = sorted(co.pair_sums(lists, pairs_per_block=2, partitions=5).collect())
     assert blocks == plain
     assert len(plain) == len({(r.word, r.neighbor) for r in plain})
+
+
+def test_pairs_are_not_exchanged(spark):
+    """Posts go to the tasks that own their words, so summing, totals and stripes need no exchange of pairs."""
+    terms = materialize(co.post_terms(co.token_rows(_lists(spark, ["cat cat dog", "cat fox", "owl", "dog cat dog fox fox"]))), "terms")
+    sums = co.pair_sums_by_part(terms)
+    marginals = materialize(co.marginals_of_terms(terms), "marginals")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found in (co.pair_counts(sums), co.pair_frequencies(sums, marginals), co.stripes(sums, "rel_freq")):
+            above = found._jdf.queryExecution().executedPlan().toString().split("Generate posexplode")[0]
+            assert not re.search(r"Exchange (?!shufflepartitionid)", above)
+            assert found.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {(r.word, r.neighbor): r.n for r in sums.where("n > 0").collect()} == _pairs(co.pair_sums_of_terms(terms))
