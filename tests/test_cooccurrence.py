@@ -89,3 +89,14 @@ def test_pairs_are_not_exchanged(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert {(r.word, r.neighbor): r.n for r in sums.where("n > 0").collect()} == _pairs(co.pair_sums_of_terms(terms))
+
+
+def test_ordered_report_is_sorted_where_it_is_made(spark):
+    terms = materialize(co.post_terms(co.token_rows(_lists(spark, ["cat cat dog", "cat fox #a", "owl", "dog Cat dog fox fox", "emu yak"]))), "terms")
+    marginals = materialize(co.marginals_of_terms(terms), "marginals")
+    found = co.ordered_pair_report(terms, marginals)
+    want = co.order_pair_report(co.pair_report(co.pair_sums_of_terms(terms), marginals))
+    assert found.collect() == want.collect()
+    assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    none = terms.limit(0)
+    assert co.ordered_pair_report(none, marginals.limit(0)).collect() == []
