@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockstat.session import materialize
+from flockstat.session import materialize, not_broadcast
 
 
 def reachable_pairs(edges: DataFrame, precision: int = 11) -> list[int]:
@@ -84,17 +84,17 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     cores = materialize(degrees(pairs).withColumnRenamed("degree", "core"), "cores")
     looked_at = edges
     while True:
-        standing = looked_at.join(cores.select(F.col("node").alias("near"), F.col("core").alias("standing")), "near")
+        standing = looked_at.join(not_broadcast(cores.select(F.col("node").alias("near"), F.col("core").alias("standing"))), "near")
         standing = standing.groupBy("node", "standing").agg(F.count(F.lit(1)).alias("neighbours"))
         # One row per different core among a node's neighbours.
         at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.col("standing").desc()))
         reach = standing.withColumn("reach", F.least("standing", at_least)).groupBy("node").agg(F.max("reach").alias("reach"))
-        lowered = materialize(reach.join(cores, "node").where("reach < core").select("node", "reach"), "lowered")
+        lowered = materialize(reach.join(not_broadcast(cores), "node").where("reach < core").select("node", "reach"), "lowered")
         if lowered.isEmpty():
             return cores
-        cores = materialize(cores.join(lowered, "node", "left").select("node", F.coalesce("reach", "core").alias("core")), "cores")
-        beside = materialize(edges.join(lowered.select("node"), "node", "left_semi").select(F.col("near").alias("node")).distinct(), "beside-lowered")
-        looked_at = edges.join(beside, "node", "left_semi")
+        cores = materialize(cores.join(not_broadcast(lowered), "node", "left").select("node", F.coalesce("reach", "core").alias("core")), "cores")
+        beside = materialize(edges.join(not_broadcast(lowered.select("node")), "node", "left_semi").select(F.col("near").alias("node")).distinct(), "beside-lowered")
+        looked_at = edges.join(not_broadcast(beside), "node", "left_semi")
 
 
 def weighted_distances(edges: DataFrame, source: int, width: float = 1.0) -> DataFrame:

@@ -122,3 +122,13 @@ def materialize(df, label: str):
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def not_broadcast(df):
+    """``df`` for a join in a loop over a large graph.
+
+    Files of one short row per node look small enough to be sent whole through
+    the driver to every executor, which each round would repeat.  With this
+    hint both sides are dealt over the tasks instead.
+    """
+    return df.hint("shuffle_hash")

@@ -7,10 +7,12 @@ from collections import defaultdict
 
 import pytest
 
+from flockstat.operators import network as network_operators
 from flockstat.operators.communities import communities
 from flockstat.operators.network import core_numbers, reachable_pairs, weighted_distances
 from flockstat.plans import network
 from flockstat.plans.posts import mention_graph_edges
+from flockstat.session import materialize
 
 
 def _reached(edges):
@@ -174,3 +176,16 @@ def test_communities_of_a_star_and_of_nothing(spark):
     assert set(dict(communities(star)[0].collect()).values()) == {0}
     rows, levels = communities(star.limit(0))
     assert rows.collect() == [] and levels == []
+
+
+@pytest.mark.parametrize("job, module", [(network.follow_cores, network_operators)])
+def test_rounds_send_no_node_table_to_every_task(spark, data_root, monkeypatch, job, module):
+    plans = []
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr(module, "materialize", stored)
+    assert job(spark, f"{data_root}/sf0.001").count() > 0
+    assert any("ShuffledHashJoin" in plan for plan in plans) and not any("BroadcastHashJoin" in plan for plan in plans)
