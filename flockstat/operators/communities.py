@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockstat.session import materialize
+from flockstat.session import materialize, not_broadcast
 
 
 def _best_moves(edges: DataFrame, placed: DataFrame, ends: int) -> tuple[DataFrame, float]:
@@ -20,17 +20,17 @@ def _best_moves(edges: DataFrame, placed: DataFrame, ends: int) -> tuple[DataFra
     between the nodes that it stands for.
     """
     totals = materialize(placed.groupBy("community").agg(F.sum("degree").alias("total")), "community-totals")
-    beside = edges.join(placed.select(F.col("node").alias("near"), "community"), "near")
+    beside = edges.join(not_broadcast(placed.select(F.col("node").alias("near"), "community")), "near")
     beside = beside.groupBy("node", "community").agg(F.sum("weight").alias("links"))
-    beside = beside.join(totals, "community").withColumnRenamed("community", "target")
-    joined = beside.join(placed.select("node", "degree", "community"), "node")
+    beside = beside.join(not_broadcast(totals), "community").withColumnRenamed("community", "target")
+    joined = beside.join(not_broadcast(placed.select("node", "degree", "community")), "node")
     at_home = F.col("target") == F.col("community")
     # Ends that join the target, less those expected there by chance.
     score = F.col("links") - F.col("degree") * F.col("total") / F.lit(float(ends))
     offers = joined.groupBy("node").agg(
         F.sum(F.when(at_home, F.col("links")).otherwise(0)).alias("kept"),
         F.max(F.when(~at_home, F.struct(score.alias("score"), (-F.col("target")).alias("least")))).alias("best"))
-    moves = placed.select("node", "degree", "inner", "community").join(offers, "node", "left").join(totals, "community")
+    moves = placed.select("node", "degree", "inner", "community").join(not_broadcast(offers), "node", "left").join(not_broadcast(totals), "community")
     kept = F.coalesce("kept", F.lit(0))
     stay = kept - F.col("degree") * (F.col("total") - F.col("degree")) / F.lit(float(ends))
     moves = materialize(moves.select("node", "degree", "inner", "community", kept.alias("kept"), (-F.col("best.least")).alias("target"),
@@ -84,14 +84,14 @@ def communities(pairs: DataFrame, tolerance: float = 4e-3) -> tuple[DataFrame, l
             break
         levels.append(modularity)
         names = placed.select(F.col("node").alias("community"), F.col("community").alias("next"))
-        members = materialize(members.join(names, "community").select("node", F.col("next").alias("community")), "members")
+        members = materialize(members.join(not_broadcast(names), "community").select("node", F.col("next").alias("community")), "members")
         if len(levels) > 1 and levels[-1] - levels[-2] < tolerance:
             break
         nodes = materialize(placed.groupBy(F.col("community").alias("node")).agg(
             F.sum("degree").alias("degree"), F.sum(F.col("inner") + F.col("kept")).alias("inner")), "nodes")
         low = names.withColumnRenamed("community", "node").withColumnRenamed("next", "from")
         high = names.withColumnRenamed("community", "near").withColumnRenamed("next", "to")
-        edges = materialize(edges.join(low, "node").join(high, "near").where("`from` <> `to`")
+        edges = materialize(edges.join(not_broadcast(low), "node").join(not_broadcast(high), "near").where("`from` <> `to`")
                             .groupBy(F.col("from").alias("node"), F.col("to").alias("near")).agg(F.sum("weight").alias("weight")), "neighbours")
     least = members.groupBy("community").agg(F.min("node").alias("least"))
-    return members.join(materialize(least, "least-members"), "community").select("node", F.col("least").alias("community")), levels
+    return members.join(not_broadcast(materialize(least, "least-members")), "community").select("node", F.col("least").alias("community")), levels
