@@ -11,7 +11,7 @@ from flockstat.operators import communities as community_operators
 from flockstat.operators import network as network_operators
 from flockstat.operators.communities import communities
 from flockstat.operators.network import core_numbers, reachable_pairs, weighted_distances
-from flockstat.plans import network
+from flockstat.plans import network, spread
 from flockstat.plans.posts import mention_graph_edges
 from flockstat.session import materialize
 
@@ -179,7 +179,8 @@ def test_communities_of_a_star_and_of_nothing(spark):
     assert rows.collect() == [] and levels == []
 
 
-@pytest.mark.parametrize("job, module", [(network.follow_cores, network_operators), (network.follow_communities, community_operators)])
+@pytest.mark.parametrize("job, module", [(network.follow_cores, network_operators), (network.follow_communities, community_operators),
+                                         (spread.account_influence, spread)])
 def test_rounds_send_no_node_table_to_every_task(spark, data_root, monkeypatch, job, module):
     plans = []
 
