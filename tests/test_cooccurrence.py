@@ -100,3 +100,11 @@ def test_ordered_report_is_sorted_where_it_is_made(spark):
     assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
     none = terms.limit(0)
     assert co.ordered_pair_report(none, marginals.limit(0)).collect() == []
+
+
+def test_more_pairs_are_dealt_over_more_parts(spark):
+    """A part's pairs stay few enough for the memory of a task, however many posts there are."""
+    terms = materialize(co.post_terms(co.token_rows(_lists(spark, [f"w{i} x{i} y{i} cat" for i in range(50)]))), "terms")
+    assert co.parts_for(terms) == co.default_parts(terms)
+    assert co.parts_for(terms, pairs_per_part=20) == 50 * 16 // 20
+    assert sorted(co.stripes(co.pair_sums_by_part(terms, 40)).collect()) == sorted(co.stripes(co.pair_sums_of_terms(terms)).collect())
