@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flockstat.functions.text import clean_text, extract_hashtags, split_tokens, without_stop_words
 from flockstat.operators import cooccurrence as co
 from flockstat.session import materialize
+from flockstat.sources import sinks
 
 STOPS = "rt the com @ b don t 7 q and of is #".split()
 
@@ -108,3 +109,15 @@ def test_more_pairs_are_dealt_over_more_parts(spark):
     assert co.parts_for(terms) == co.default_parts(terms)
     assert co.parts_for(terms, pairs_per_part=20) == 50 * 16 // 20
     assert sorted(co.stripes(co.pair_sums_by_part(terms, 40)).collect()) == sorted(co.stripes(co.pair_sums_of_terms(terms)).collect())
+
+
+def test_files_of_a_report_are_written_from_one_row_per_word(spark):
+    sums = co.pair_sums(_lists(spark, ["cat cat dog", "cat fox #a", "owl", "dog Cat dog fox fox", "emu yak"]))
+    lists = materialize(co.neighbor_lists(sums), "lists")
+    report = co.pair_report(sums)
+    assert co.ordered_list_report(lists).collect() == co.order_pair_report(report).collect()
+    assert lists.count() == co.word_marginals(sums).count()
+    in_files = lambda lines: [[r.value for r in rows] for rows in lines.rdd.glom().collect()]
+    found, want = in_files(sinks.pair_list_lines(lists)), in_files(sinks.pair_report_lines(report))
+    assert [[line for text in texts for line in text.split("\n")] for texts in found] == want
+    assert sorted(r.value for r in sinks.stripe_list_lines(lists).collect()) == sorted(r.value for r in sinks.stripe_lines(co.stripes(sums, "rel_freq")).collect())
