@@ -121,3 +121,13 @@ def test_files_of_a_report_are_written_from_one_row_per_word(spark):
     found, want = in_files(sinks.pair_list_lines(lists)), in_files(sinks.pair_report_lines(report))
     assert [[line for text in texts for line in text.split("\n")] for texts in found] == want
     assert sorted(r.value for r in sinks.stripe_list_lines(lists).collect()) == sorted(r.value for r in sinks.stripe_lines(co.stripes(sums, "rel_freq")).collect())
+
+
+def test_frequent_pairs_exchange_no_tokens(spark):
+    lists = materialize(_lists(spark, ["cat cat dog", "cat fox cat", "owl", "dog cat dog fox fox", ""]), "lists")
+    found = co.frequent_pairs(lists, 0.05)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    pairs = co.pair_counts(co.pair_sums(lists)).collect()
+    total = sum(r.n for r in pairs)
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in pairs if r.n >= 0.05 * total}
+    assert co.frequent_pairs(lists.limit(0), 0.05).collect() == []
