@@ -6,7 +6,10 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from flockstat.plans import graph, posts, spread, users
+from flockstat.session import materialize
 from flockstat.sources.sinks import read_output
 from flockstat.sources.tables import read_posts
 
@@ -62,6 +65,18 @@ def test_recommendations(spark, tables):
     assert {tuple(r) for r in spread.follow_recommendations(spark, tables).collect()} == want
 
 
+def test_chains_of_follows_are_not_exchanged(spark):
+    """300 made-up accounts follow one that follows 200 others: 60,000 chains of two follows, and far fewer rows dealt."""
+    edges = materialize(spark.createDataFrame([(0, a) for a in range(1000, 1300)] + [(b, 0) for b in range(1, 201)] + [(7, 1000)],
+                                              "user_id long, follower_id long"), "edges")
+    lists = materialize(edges.groupBy("follower_id").agg(F.collect_list("user_id").alias("followed")), "lists")
+    found = spread.common_follows(edges, lists, 10_000)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    rows = found.collect()
+    assert {(r.user_id, r.recommended_id, r.common) for r in rows} == {(a, b, 1) for a in range(1000, 1300) for b in range(1, 201) if (a, b) != (1000, 7)}
+    assert len({r.part for r in rows}) > 1 and len(rows) == 300 * 200 - 1
+
+
 def test_influence(spark, tables):
     follows = _follows(spark, tables)
     ids = sorted({u for e in follows for u in e})
