@@ -131,3 +131,25 @@ def test_frequent_pairs_exchange_no_tokens(spark):
     total = sum(r.n for r in pairs)
     assert {tuple(r) for r in found.collect()} == {tuple(r) for r in pairs if r.n >= 0.05 * total}
     assert co.frequent_pairs(lists.limit(0), 0.05).collect() == []
+
+
+def test_terms_are_made_where_the_post_is(spark, data_root):
+    """A task needs no memory for the tokens of many posts."""
+    from flockstat.plans import cooccurrence
+
+    lists = materialize(_lists(spark, ["cat cat dog", "fox Cat cat fox cat", "owl", "", "#a b #a"], 2), "lists")
+    in_order = lambda terms: sorted((r._post, sorted(map(tuple, r._terms)), r._m) for r in terms.collect())
+    found = co.terms_of_lists(lists)
+    assert in_order(found.where("_m > 0")) == in_order(co.post_terms(co.token_rows(lists)))
+    assert [r._post for r in found.where("_m = 0").collect()] == [3]
+    plan = cooccurrence.word_marginals(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "collect_list" not in plan
+
+
+def test_stop_lists_of_any_length(spark):
+    from flockstat.plans.posts import token_lists_in_place
+
+    posts = spark.createDataFrame([(1, "The cat and THE dog"), (2, None), (3, "and")], "tweet_id long, clean string")
+    stops = spark.createDataFrame([("the",), ("and",), ("and",), (None,)], "word string")
+    for most in (1, 2):
+        assert sorted(map(tuple, token_lists_in_place(posts, stops, most).collect())) == [(1, ["cat", "dog"]), (2, []), (3, [])]
