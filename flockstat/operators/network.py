@@ -6,34 +6,50 @@ checkpoint folder, which cuts the lineage; only counts reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flockstat.operators import sketches
 from flockstat.session import materialize, not_broadcast
 
+# Most nodes whose sketches one task of a round holds.
+NODES_PER_PART = 30_000
+
 
 def reachable_pairs(edges: DataFrame, precision: int = 11) -> list[int]:
     """About how many ordered pairs of different nodes have a path of at most 1, 2, 3 and so on ``edges`` (src, dst).
 
     Every node keeps one HyperLogLog sketch of the nodes that reach it, of
     2**precision bytes at most.  A round merges into it the sketches of the
-    nodes before it, of those only that grew in the last round.  The list
-    ends when no sketch grows.  A count's relative error is about
-    1.04 / 2**(precision / 2), as all sketches of a well-knit graph err alike.
+    nodes before it.  The list ends when no sketch grows.  A count's relative
+    error is about 1.04 / 2**(precision / 2), as all sketches of a well-knit
+    graph err alike.
+
+    Nodes are dealt over parts.  A sketch goes once to each part that has some
+    of the nodes behind it, not along every edge, and only with what is new in
+    it since the last round.  A task holds the sketches of its part's nodes.
     """
     edges = materialize(edges.where("src <> dst").select("src", "dst").distinct(), "edges")
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    known = nodes.groupBy("node").agg(F.hll_sketch_agg("node", F.lit(precision)).alias("reached"))
-    known = materialize(known.select("node", "reached", F.lit(1).cast("long").alias("size"), F.lit(True).alias("grew")), "reached")
+    nodes = materialize(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), "nodes")
+    count = nodes.count()
+    parts = max(1, min(edges.sparkSession.sparkContext.defaultParallelism, count // 1_000), math.ceil(count / NODES_PER_PART))
+
+    def part(node: str) -> Column:
+        return F.pmod(F.hash(node), F.lit(parts)).alias("part")
+
+    behind = materialize(edges.groupBy("src", part("dst")).agg(F.collect_list("dst").alias("nodes")), "nodes-behind")
+    known = nodes.select("node", F.xxhash64("node").alias("hash")).mapInPandas(sketches.single(precision), sketches.SCHEMA)
+    known = materialize(known, "reached")
     pairs: list[int] = []
     while True:
-        given = edges.join(known.where("grew").select(F.col("node").alias("src"), "reached"), "src")
-        given = given.groupBy(F.col("dst").alias("node")).agg(F.hll_union_agg("reached").alias("more"))
-        joined = known.drop("grew").join(given, "node", "left")
-        merged = F.when(F.col("more").isNull(), F.col("reached")).otherwise(F.hll_union("reached", "more"))
-        joined = joined.withColumn("reached", merged).withColumn("now", F.greatest("size", F.hll_sketch_estimate("reached")))
-        known = materialize(joined.select("node", "reached", F.col("now").alias("size"), (F.col("now") > F.col("size")).alias("grew")), "reached")
-        total, grew = known.agg(F.sum(F.col("size") - 1), F.count_if("grew")).first()
+        own = known.select(part("node"), F.array("node").alias("nodes"), F.col("reached").alias("sketch"), "size")
+        news = known.where("news is not null").select(F.col("node").alias("src"), F.col("news").alias("sketch"))
+        sent = news.join(not_broadcast(behind), "src").select("part", "nodes", "sketch", F.lit(0).cast("long").alias("size"))
+        merged = own.union(sent).repartitionById(parts, "part").select("nodes", "sketch", "size").mapInPandas(sketches.merge, sketches.SCHEMA)
+        known = materialize(merged, "reached")
+        total, grew = known.agg(F.sum(F.col("size") - 1), F.count("news")).first()
         if not grew:
             return pairs
         pairs.append(int(total))

@@ -5,10 +5,12 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from flockstat.operators import communities as community_operators
 from flockstat.operators import network as network_operators
+from flockstat.operators import sketches
 from flockstat.operators.communities import communities
 from flockstat.operators.network import core_numbers, reachable_pairs, weighted_distances
 from flockstat.plans import network, spread
@@ -68,6 +70,31 @@ def test_long_chains_are_counted_exactly(spark):
     assert reachable_pairs(edges.limit(0)) == []
 
 
+def test_a_sketch_is_not_sent_along_every_edge(spark, monkeypatch):
+    stored = {}
+
+    def keep(df, label):
+        stored[label] = materialize(df, label)
+        return stored[label]
+
+    monkeypatch.setattr(network_operators, "materialize", keep)
+    edges = spark.range(1, 5_001).selectExpr("0L as src", "id as dst")
+    [pairs] = reachable_pairs(edges)
+    assert abs(pairs - 5_000) <= 50
+    parts = stored["nodes-behind"]
+    assert parts.count() <= spark.sparkContext.defaultParallelism
+    assert parts.selectExpr("sum(size(nodes))").first()[0] == 5_000
+
+
+def test_sketches_estimate_small_and_large_sets():
+    draws = random.Random(5)
+    for n in (1, 10, 1_000, 5_000, 100_000):
+        registers = np.zeros((1, 2_048), np.uint8)
+        for value in (draws.getrandbits(64) for _ in range(n)):
+            registers[0, value & 2_047] = max(registers[0, value & 2_047], 54 - (value >> 11).bit_length())
+        assert abs(sketches.estimates(registers)[0] - n) <= 0.08 * n
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_follow_cores(spark, data_root, size):
     tables = f"{data_root}/{size}"
